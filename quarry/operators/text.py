@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.text import ngrams_of, space_tokens, words
-from quarry.operators.ordering import top_k, with_offsets
+from quarry.operators.ordering import ROWS_PER_BUCKET, top_k, with_offsets
 
 
 def tokenize(df: DataFrame, col: str, out: str = "word", keep=()) -> DataFrame:
@@ -48,14 +48,14 @@ def ngram_count_within(df: DataFrame, col: str, n: int = 2, out: str = "ngram")
     return ngrams_within(df, col, n, out).groupBy(out).agg(F.count(F.lit(1)).alias("count"))
 
 
-def corpus_words(df: DataFrame, col: str, order_col: str) -> DataFrame:
+def corpus_words(df: DataFrame, col: str, order_col: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Treat the rows, in ``order_col`` order, as one word sequence.
 
     Returns ``order_col, tokens, size, start`` where ``start`` is the 0-based
     position of the row's first word in the whole sequence.
     """
     toks = df.select(order_col, words(col).alias("tokens")).withColumn("size", F.size("tokens"))
-    return with_offsets(toks, order_col, "size", out="start")
+    return with_offsets(toks, order_col, "size", out="start", rows_per_bucket=rows_per_bucket)
 
 
 def sequence_ngrams(seq: DataFrame, n: int = 2, out: str = "ngram") -> DataFrame:
