@@ -191,9 +191,14 @@ def frequent_items(df: DataFrame, col: str, phi: float = 0.01, error: float = 0.
     ``c <= e <= c + error * N``; reported are the items with ``e >= phi * N``.
     """
     import math
+    import sys
+
+    from pyspark import cloudpickle
 
     from quarry.session import work_dir
 
+    # Ship the summary functions by value so executors need not have this package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     work_dir(df.sparkSession)
     k = int(math.ceil(1.0 / error))
     level = (df.select(F.col(col).cast("string").alias("item"))
