@@ -60,9 +60,8 @@ def work_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running these jobs")
     path = tempfile.mkdtemp(prefix="quarry-")
-    spark.conf.set(CHECKPOINT_CONF, path)
     spark.sparkContext.setCheckpointDir(path)
-    return spark.sparkContext.getCheckpointDir() or path
+    return path
 
 
 def new_output_dir(spark: SparkSession, name: str) -> str:

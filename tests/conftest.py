@@ -31,9 +31,8 @@ def spark(tmp_path_factory):
     session = build_session("local[*]", app="quarry-tests", shuffle_partitions=8,
                             extra={"spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         ckpt = str(tmp_path_factory.mktemp("checkpoints"))
-        session.conf.set("spark.checkpoint.dir", ckpt)
         session.sparkContext.setCheckpointDir(ckpt)
     yield session
     session.stop()

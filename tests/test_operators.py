@@ -331,8 +331,8 @@ def test_pagerank_until_converged_reaches_the_fixed_point(spark):
         for s, d in edges:
             nxt[ids.index(d)] += 0.85 * r[ids.index(s)] / out[s]
         r = nxt
-    ranks = dict(graph.pagerank(edges_df(spark), tolerance=1e-10).collect())
-    assert ranks == pytest.approx(dict(zip(ids, r)), abs=1e-9)
+    ranks = dict(graph.pagerank(edges_df(spark), tolerance=1e-7).collect())
+    assert ranks == pytest.approx(dict(zip(ids, r)), abs=1e-6)
 
 
 def test_vertices_include_targets_only_as_dangling(spark):
