@@ -4,8 +4,10 @@ and severity."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.functions.text import java_trim
 from quarry.operators import temporal
 from quarry.plans.common import output_dir, table
 from quarry.sources.files import read_delimited, write_delimited
@@ -41,6 +43,14 @@ def accidents_by_severity(spark: SparkSession, folder: str) -> DataFrame:
     return temporal.accidents_by_severity(table(spark, folder, "accidents"))
 
 
+def accidents_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Accidents per two-letter state code, after trimming and upper-casing the code."""
+    state = F.upper(java_trim(F.col("state")))
+    return (table(spark, folder, "accidents").select(state.alias("state"))
+            .filter(F.col("state").rlike("^[A-Z]{2}$"))
+            .groupBy("state").agg(F.count(F.lit(1)).alias("count")))
+
+
 # --- reference SQL (DuckDB) -----------------------------------------------------
 
 _WEEKDAY_SQL = ("CAST(dayofweek(try_strptime(substring(start_time, 1, 19), '%Y-%m-%d %H:%M:%S')) + 1 AS INTEGER)")
@@ -53,3 +63,9 @@ WHERE weekday IS NOT NULL GROUP BY weekday
 """
 
 ACCIDENTS_BY_SEVERITY_SQL = "SELECT severity, count(*) AS count FROM accidents GROUP BY severity"
+
+ACCIDENTS_BY_STATE_SQL = """
+SELECT state, count(*) AS count FROM (
+  SELECT upper(regexp_replace(state, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) AS state FROM accidents) a
+WHERE regexp_matches(state, '^[A-Z]{2}$') GROUP BY state
+"""

@@ -107,6 +107,24 @@ def count_runs(spark: SparkSession, folder: str) -> DataFrame:
     return runs.select("start_line_no", "line", "count")
 
 
+def user_latest_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest cleaned profile of every user (users reappear with changed counts)."""
+    cleaned, _ = ingest.clean_users(table(spark, folder, "raw_users"))
+    latest = cleaned.filter(F.col("user_id").isNotNull())
+    others = [c for c in latest.columns if c not in ("user_id", "line_no")] + ["line_no"]
+    return (latest.groupBy("user_id").agg(F.max_by(F.struct(*others), "line_no").alias("_p"))
+            .select("user_id", *[F.col(f"_p.{c}").alias(c) for c in others]))
+
+
+def top_tweeters(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` accounts with most cleaned tweets and their share of all cleaned tweets."""
+    cleaned, _ = ingest.clean_tweets(table(spark, folder, "raw_tweets"))
+    counts = cleaned.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("tweets"))
+    top = ordering.top_k(counts, k, [F.col("tweets").desc(), F.col("user_id")])
+    total = cleaned.agg(F.count(F.lit(1))).scalar()
+    return top.select(F.col("rank").cast("int"), "user_id", "tweets", (F.col("tweets") / total).alias("share"))
+
+
 # --- reference SQL (DuckDB) -----------------------------------------------------
 
 FIELD_COUNT_SQL = """CASE WHEN line = '' THEN 1 WHEN regexp_replace(line, '\t+$', '') = '' THEN 0
@@ -171,3 +189,17 @@ SELECT min(line_no) AS start_line_no, min(line) AS line, count(*) AS count FROM
     FROM raw_tweets) a) b
 GROUP BY run
 """
+
+USER_LATEST_PROFILES_SQL = f"""
+SELECT * EXCLUDE (rn, line_no), line_no FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY line_no DESC) AS rn FROM ({CLEAN_USERS_SQL}) c
+  WHERE user_id IS NOT NULL) t
+WHERE rn = 1
+"""
+
+TOP_TWEETERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY tweets DESC, user_id) AS INTEGER) AS rank, user_id, tweets,
+       tweets / (SELECT count(*) FROM ({CLEAN_TWEETS_SQL}) a) AS share
+FROM (SELECT user_id, count(*) AS tweets FROM ({CLEAN_TWEETS_SQL}) c WHERE user_id IS NOT NULL GROUP BY user_id) u
+ORDER BY tweets DESC, user_id LIMIT 10
+"""
