@@ -58,7 +58,7 @@ def parse_title(c) -> Column:
     num = F.when(token.contains("/"), F.regexp_extract(token, r"/([^)]*)\)", 1))
     episode = F.when(tv, _first_between(details, "{", "}"))
     billing = _first_between(details, "<", ">")
-    billing = F.when(billing.rlike(r"^[+-]?\d{1,9}$"), billing.cast("int"))
+    billing = F.when(billing.rlike(r"^[+-]?\d+$"), billing.try_cast("int"))
     role = _first_between(details, "[", "]")
     parsed = F.struct(name.alias("title"), year.alias("year"), num.alias("num"), ttype.alias("type"),
                       episode.alias("episode"), billing.alias("billing"), role.alias("role"))

@@ -259,3 +259,109 @@ SELECT concat_ws('#', title, CAST(year AS VARCHAR), coalesce(num, 'null')) AS se
        arg_min(episode, (-score, episode)) AS best_episode, max(score) AS best_score, avg(score) AS mean_score
 FROM title_ratings WHERE type = 'TV_SERIES' AND episode IS NOT NULL AND score IS NOT NULL GROUP BY title, year, num
 """
+
+
+def title_parse_sql(source: str, text: str, keep: str = "line_no") -> str:
+    """SQL applying the title grammar to expression ``text`` of ``source``; rows without a year token drop."""
+    year_re = r"^(.*)(\([12][890]\d{2}/?[IVX]*\))"
+    unknown_re = r"^(.*?)(\(\?\?\?\?[^)]*\))"
+    return f"""
+SELECT {keep}, CASE WHEN tv THEN CASE WHEN length(name) >= 2 THEN substring(name, 2, length(name) - 2) ELSE '' END
+                    ELSE name END AS title,
+       CASE WHEN known THEN CAST(substring(token, 2, 4) AS INTEGER) END AS year,
+       CASE WHEN contains(token, '/') THEN regexp_extract(token, '/([^)]*)\\)', 1) END AS num,
+       CASE WHEN tv AND contains(t, '(mini') THEN 'TV_MINI_SERIES' WHEN tv THEN 'TV_SERIES'
+            WHEN contains(details, '(TV)') THEN 'TV_MOVIE' WHEN contains(details, '(V)') THEN 'VIDEO_MOVIE'
+            WHEN contains(details, '(VG)') THEN 'VIDEO_GAME' ELSE 'THEATRICAL_MOVIE' END AS type,
+       CASE WHEN tv AND regexp_matches(details, '\\{{[^}}]*\\}}') THEN regexp_extract(details, '\\{{([^}}]*)\\}}', 1) END
+         AS episode,
+       CASE WHEN regexp_matches(details, '<[^>]*>') AND regexp_matches(regexp_extract(details, '<([^>]*)>', 1), '^[+-]?[0-9]+$')
+            THEN TRY_CAST(regexp_extract(details, '<([^>]*)>', 1) AS INTEGER) END AS billing,
+       CASE WHEN regexp_matches(details, '\\[[^\\]]*\\]') THEN regexp_extract(details, '\\[([^\\]]*)\\]', 1) END AS role
+FROM (
+  SELECT *, CASE WHEN start > 2 THEN substring(t, 1, start - 2) ELSE '' END AS name,
+         substring(t, start + length(token)) AS details, starts_with(t, '"') AS tv
+  FROM (
+    SELECT *, CASE WHEN known THEN kt ELSE ut END AS token,
+           CASE WHEN known THEN length(kp) ELSE length(up) END + 1 AS start
+    FROM (
+      SELECT *, regexp_extract(t, '{year_re}', 1) AS kp, regexp_extract(t, '{year_re}', 2) AS kt,
+             regexp_extract(t, '{unknown_re}', 1) AS up, regexp_extract(t, '{unknown_re}', 2) AS ut,
+             regexp_extract(t, '{year_re}', 2) <> '' AS known
+      FROM (SELECT {keep}, regexp_replace({text}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS t FROM ({source}) s) a
+    ) b
+    WHERE kt <> '' OR ut <> ''
+  ) c
+) d
+"""
+
+
+def _after_header(t: str, n: int) -> str:
+    return f"""(SELECT * FROM {t} WHERE line_no > (SELECT max(line_no) FROM (SELECT line_no FROM {t} ORDER BY line_no LIMIT {n}) h))"""
+
+
+PARSE_TITLES_SQL = title_parse_sql(
+    f"SELECT line_no, line FROM {_after_header('credit_list_lines', 239)} b WHERE line <> '' AND instr(line, chr(9)) > 0",
+    "substring(line, instr(line, chr(9)) + 1)")
+
+_CREDIT_BLOCKS_SQL = f"""
+SELECT f.line_no, s.star, f.line FROM (
+  SELECT line_no, line, coalesce(sum(CASE WHEN line = '' THEN 1 ELSE 0 END)
+           OVER (ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS block
+  FROM {_after_header('credit_list_lines', 239)} b) f
+JOIN (SELECT block, split_part(first, chr(9), 1) AS star FROM (
+        SELECT block, arg_min(line, line_no) AS first FROM (
+          SELECT line_no, line, coalesce(sum(CASE WHEN line = '' THEN 1 ELSE 0 END)
+                   OVER (ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS block
+          FROM {_after_header('credit_list_lines', 239)} b) x
+        WHERE line <> '' GROUP BY block) h
+      WHERE instr(first, chr(9)) > 1) s ON s.block = f.block
+WHERE f.line <> '' AND instr(f.line, chr(9)) > 0
+"""
+
+PARSE_CREDIT_LIST_SQL = f"""
+SELECT line_no, star, title, year, num, type, episode, billing, role FROM (
+  SELECT p.*, c.star, row_number() OVER (PARTITION BY c.star, p.title, p.year, p.type, p.role, p.billing
+                                         ORDER BY p.line_no) AS rn
+  FROM ({title_parse_sql(_CREDIT_BLOCKS_SQL, "substring(line, instr(line, chr(9)) + 1)")}) p
+  JOIN ({_CREDIT_BLOCKS_SQL}) c ON c.line_no = p.line_no) r
+WHERE rn = 1
+"""
+
+_RATING_LINES_SQL = f"""
+SELECT line_no, line, substring(line, 7, 10) AS dist,
+       regexp_replace(substring(line, 18, 8), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS v,
+       regexp_replace(substring(line, 27, 5), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS sc
+FROM {_after_header('rating_list_lines', 296)} b WHERE length(line) >= 33
+"""
+
+PARSE_RATING_LIST_SQL = f"""
+SELECT r.line_no, r.dist, TRY_CAST(r.v AS BIGINT) AS votes, TRY_CAST(r.sc AS DOUBLE) AS score,
+       p.title, p.year, p.num, p.type, p.episode
+FROM ({_RATING_LINES_SQL}) r JOIN ({title_parse_sql(_RATING_LINES_SQL, "substring(line, 33)")}) p ON p.line_no = r.line_no
+WHERE regexp_matches(r.v, '^[+-]?[0-9]+$') AND regexp_matches(r.sc, '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$')
+  AND TRY_CAST(r.v AS BIGINT) IS NOT NULL AND TRY_CAST(r.sc AS DOUBLE) IS NOT NULL
+"""
+
+COSTAR_TOP_PAIRS_FROM_RAW_LIST_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count DESC, star_a, star_b) AS INTEGER) AS rank, star_a, star_b, count FROM (
+  SELECT a.star AS star_a, b.star AS star_b, count(*) AS count
+  FROM ({PARSE_CREDIT_LIST_SQL}) a JOIN ({PARSE_CREDIT_LIST_SQL}) b ON {_KEY_JOIN} AND a.star < b.star
+  WHERE a.type = 'THEATRICAL_MOVIE' AND b.type = 'THEATRICAL_MOVIE' GROUP BY a.star, b.star) c
+ORDER BY count DESC, star_a, star_b LIMIT 10
+"""
+
+TOP_STARS_FROM_RAW_LISTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY good_movies DESC, star) AS INTEGER) AS rank, star, good_movies FROM (
+  SELECT a.star, CAST(count(b.line_no) FILTER (WHERE b.votes >= 10001 AND b.score >= 7.8) AS BIGINT) AS good_movies
+  FROM (SELECT * FROM ({PARSE_CREDIT_LIST_SQL}) c WHERE type = 'THEATRICAL_MOVIE') a
+  LEFT JOIN (SELECT * FROM ({PARSE_RATING_LIST_SQL}) r WHERE type = 'THEATRICAL_MOVIE') b ON {_KEY_JOIN}
+  GROUP BY a.star) s
+ORDER BY good_movies DESC, star LIMIT 10
+"""
+
+SERIES_BEST_EPISODE_FROM_RAW_LIST_SQL = f"""
+SELECT concat_ws('#', title, coalesce(CAST(year AS VARCHAR), '-1'), coalesce(num, 'null')) AS series,
+       arg_min(episode, (-score, episode)) AS best_episode, max(score) AS best_score, avg(score) AS mean_score
+FROM ({PARSE_RATING_LIST_SQL}) r WHERE type = 'TV_SERIES' AND episode IS NOT NULL GROUP BY title, year, num
+"""
