@@ -25,10 +25,15 @@ def read_accident_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_delimited(spark, path, ACCIDENT_SCHEMA, sep=",")
 
 
-def accidents_weekday(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Every accident row with the weekday of its start time; also written as TSV."""
+def accidents_weekday(spark: SparkSession, folder: str, out: str | None = None,
+                      csv_path: str | None = None) -> DataFrame:
+    """Every accident row with the weekday of its start time; also written as TSV.
+
+    Reads the accident table, or ``csv_path`` (CSV read by position) when given.
+    """
     out = output_dir(spark, "accidents_weekday", out)
-    res = temporal.with_weekday(table(spark, folder, "accidents"))
+    rows = table(spark, folder, "accidents") if csv_path is None else read_accident_csv(spark, csv_path)
+    res = temporal.with_weekday(rows)
     write_delimited(res, f"{out}/rows")
     return res
 

@@ -19,13 +19,23 @@ from pyspark.sql import functions as F
 from quarry.operators import ingest, ordering
 from quarry.operators import text as tx
 from quarry.plans.common import output_dir, table
-from quarry.sources.files import publish, write_delimited, write_lines
+from quarry.sources.files import publish, read_lines, write_delimited, write_lines
 
 TOP_K = 10
 
 
-def spanish_abstracts(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.extract_abstracts(table(spark, folder, "abstract_triples"))
+def triple_lines(spark: SparkSession, folder: str, lines_path: str | None = None) -> DataFrame:
+    """The triple lines: the ``abstract_triples`` table, or a plain or gzipped line file.
+
+    A line file is numbered in file order (``line_no`` increasing, not dense).
+    """
+    if lines_path is None:
+        return table(spark, folder, "abstract_triples")
+    return read_lines(spark, lines_path, with_pos=True).select(F.col("pos").alias("line_no"), "line")
+
+
+def spanish_abstracts(spark: SparkSession, folder: str, lines_path: str | None = None) -> DataFrame:
+    return ingest.extract_abstracts(triple_lines(spark, folder, lines_path))
 
 
 def corpus_sequence(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -40,10 +50,14 @@ def corpus_sequence(spark: SparkSession, folder: str, out: str | None = None) ->
 
 # --- word counts --------------------------------------------------------------
 
-def extract_abstracts(spark: SparkSession, folder: str, out: str | None = None, gzip: bool = False) -> DataFrame:
-    """Spanish abstract literals, one row per qualifying line, also written as a line file."""
+def extract_abstracts(spark: SparkSession, folder: str, out: str | None = None, gzip: bool = False,
+                      lines_path: str | None = None) -> DataFrame:
+    """Spanish abstract literals, one row per qualifying line, also written as a (gzipped) line file.
+
+    Reads the triple table, or ``lines_path`` (a plain or gzipped line file) when given.
+    """
     out = output_dir(spark, "extract_abstracts", out)
-    res = publish(spanish_abstracts(spark, folder), f"{out}/table")
+    res = publish(spanish_abstracts(spark, folder, lines_path), f"{out}/table")
     write_lines(res.orderBy("line_no"), f"{out}/abstracts", col="abstract", gzip=gzip)
     return res
 
@@ -267,3 +281,16 @@ SELECT token, count(*) AS count FROM (
                      ELSE string_split(rtrim(line, ' '), ' ') END) AS token FROM article_lines) t
 GROUP BY token
 """
+
+
+def _merge_counts_sql() -> str:
+    from quarry.plans.tweets import TWEET_WORD_COUNT_SQL
+
+    return f"""
+SELECT word, CAST(sum(count) AS BIGINT) AS count FROM (
+  SELECT word, count FROM ({WORD_COUNT_SQL}) a UNION ALL SELECT word, count FROM ({TWEET_WORD_COUNT_SQL}) b) u
+WHERE word IS NOT NULL AND count IS NOT NULL GROUP BY word
+"""
+
+
+MERGE_COUNTS_SQL = _merge_counts_sql()

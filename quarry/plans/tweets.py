@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from quarry.operators import ingest, ordering
 from quarry.operators import text as tx
 from quarry.plans.common import output_dir, table
-from quarry.sources.files import publish, write_delimited
+from quarry.sources.files import publish, read_lines, write_delimited
 from quarry.streaming.feed import RECORD_SCHEMA, read_records, run_append
 
 TOPIC = "tweets"
@@ -37,9 +37,19 @@ def _clean_and_write(kind: str, cleaned: DataFrame, rejected: DataFrame, spark:
     return res
 
 
-def clean_tweets(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Even tweet lines with the core fields trimmed; also writes gzipped TSV and a rejects report."""
-    cleaned, rejected = ingest.clean_tweets(table(spark, folder, "raw_tweets"))
+def tweet_dump(spark: SparkSession, folder: str, dump_path: str | None = None) -> DataFrame:
+    """The raw tweet lines: the ``raw_tweets`` table, or a gzipped dump numbered in file order."""
+    if dump_path is None:
+        return table(spark, folder, "raw_tweets")
+    return read_lines(spark, dump_path, with_pos=True).select(F.col("pos").alias("line_no"), "line")
+
+
+def clean_tweets(spark: SparkSession, folder: str, out: str | None = None, dump_path: str | None = None) -> DataFrame:
+    """Even tweet lines with the core fields trimmed; also writes gzipped TSV and a rejects report.
+
+    Reads the dump table, or ``dump_path`` (a plain or gzipped dump file) when given.
+    """
+    cleaned, rejected = ingest.clean_tweets(tweet_dump(spark, folder, dump_path))
     return _clean_and_write("clean_tweets", cleaned, rejected, spark, out)
 
 

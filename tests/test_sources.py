@@ -53,3 +53,27 @@ def test_split_write_gives_one_sorted_output_per_value(spark, tmp_path):
 def test_publish_reads_back_what_it_wrote(spark, tmp_path):
     df = spark.createDataFrame([(1, "x")], "a long, b string")
     assert rows(files.publish(df, str(tmp_path / "p"))) == [(1, "x")]
+
+
+def test_jobs_read_raw_files_like_tables(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from quarry.plans import accidents, corpus, tweets
+
+    triples = spark.read.parquet(f"{sf001}/abstract_triples.parquet").orderBy("line_no").coalesce(1)
+    files.write_lines(triples, str(tmp_path / "triples"), col="line", gzip=True)
+    from_file = corpus.extract_abstracts(spark, sf001, lines_path=str(tmp_path / "triples"))
+    from_table = corpus.extract_abstracts(spark, sf001)
+    assert sorted(r["abstract"] for r in from_file.collect()) == sorted(r["abstract"] for r in from_table.collect())
+
+    dump = spark.read.parquet(f"{sf001}/raw_tweets.parquet").orderBy("line_no").coalesce(1)
+    files.write_lines(dump, str(tmp_path / "dump"), col="line", gzip=True)
+    cols = ["created_at", "user_id", "tweet_id", "text", "lang", "retweets", "favourites", "source"]
+    got = tweets.clean_tweets(spark, sf001, dump_path=str(tmp_path / "dump")).select(*cols)
+    assert rows(got) == rows(tweets.clean_tweets(spark, sf001).select(*cols))
+
+    acc = spark.read.parquet(f"{sf001}/accidents.parquet")
+    line = F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in acc.columns])
+    files.write_lines(acc.select(line.alias("v")), str(tmp_path / "acc"), col="v")
+    from_csv = accidents.accidents_weekday(spark, sf001, csv_path=str(tmp_path / "acc"))
+    assert rows(from_csv.select("id", "weekday")) == rows(accidents.accidents_weekday(spark, sf001).select("id", "weekday"))
