@@ -156,6 +156,17 @@ def costar_count(credits: DataFrame, directed: bool = False, type_: str | None =
             .select(F.col("p.x").alias("star_a"), F.col("p.y").alias("star_b"), "count"))
 
 
+def costar_pairs_directed(credits: DataFrame, type_: str | None = THEATRICAL) -> DataFrame:
+    """Both orders of every co-star pair per movie (a bag)."""
+    return costar_pairs(credits, directed=True, type_=type_)
+
+
+def costar_count_directed(credits: DataFrame, type_: str | None = THEATRICAL, sep: str = "#") -> DataFrame:
+    """Co-credit counts per ordered pair with the label ``a<sep>b``: ``star_a, star_b, pair, count``."""
+    counts = costar_count(credits, directed=True, type_=type_)
+    return counts.select("star_a", "star_b", F.concat_ws(sep, "star_a", "star_b").alias("pair"), "count")
+
+
 def join_credits_ratings(credits: DataFrame, ratings: DataFrame, type_: str | None = THEATRICAL) -> DataFrame:
     """Credits joined to ratings on the title key: ``movie, star, gender, votes, score``."""
     c = filter_titles(credits, type_).select("star", "gender", *KEY).alias("c")

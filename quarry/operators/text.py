@@ -48,17 +48,18 @@ def ngram_count_within(df: DataFrame, col: str, n: int = 2, out: str = "ngram")
     return ngrams_within(df, col, n, out).groupBy(out).agg(F.count(F.lit(1)).alias("count"))
 
 
-def corpus_words(df: DataFrame, col: str, order_col: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def corpus_words(df: DataFrame, col: str, order_col: str, rows_per_bucket: int = ROWS_PER_BUCKET,
+                 keep=()) -> DataFrame:
     """Treat the rows, in ``order_col`` order, as one word sequence.
 
-    Returns ``order_col, tokens, size, start`` where ``start`` is the 0-based
-    position of the row's first word in the whole sequence.
+    Returns ``order_col, tokens, size, start`` (plus ``keep``) where ``start``
+    is the 0-based position of the row's first word in the whole sequence.
     """
-    toks = df.select(order_col, words(col).alias("tokens")).withColumn("size", F.size("tokens"))
+    toks = df.select(order_col, *keep, words(col).alias("tokens")).withColumn("size", F.size("tokens"))
     return with_offsets(toks, order_col, "size", out="start", rows_per_bucket=rows_per_bucket)
 
 
-def sequence_ngrams(seq: DataFrame, n: int = 2, out: str = "ngram") -> DataFrame:
+def sequence_ngrams(seq: DataFrame, n: int = 2, out: str = "ngram", doc: str | None = None) -> DataFrame:
     """Every run of ``n`` consecutive words of a ``corpus_words`` sequence, crossing rows.
 
     Returns ``pos`` (1-based position of the first word) and ``out``. N-grams
@@ -67,6 +68,8 @@ def sequence_ngrams(seq: DataFrame, n: int = 2, out: str = "ngram") -> DataFrame
     the first and last ``n - 1`` words of every row (a following row shorter
     than ``n - 1`` words is entirely edge words). Those are joined on their
     global position, so whole rows are never shuffled for the lookahead.
+    With ``doc``, an n-gram whose words come from different documents is
+    dropped, so n-grams cross line breaks but not documents.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
@@ -78,23 +81,57 @@ def sequence_ngrams(seq: DataFrame, n: int = 2, out: str = "ngram") -> DataFrame
     size, m = F.col("size"), n - 1
     edge_idx = F.array_distinct(F.concat(F.sequence(F.lit(0), F.least(F.lit(m - 1), size - 1)),
                                          F.sequence(F.greatest(F.lit(0), size - m), size - 1)))
-    edge = (live.select("start", "tokens", F.explode(edge_idx).alias("i"))
-            .select((F.col("start") + F.col("i")).alias("g"), F.element_at("tokens", F.col("i") + 1).alias("w")))
+    doc_col = F.col(doc) if doc else F.lit(0)
+    edge = (live.select("start", "tokens", doc_col.alias("_doc"), F.explode(edge_idx).alias("i"))
+            .select((F.col("start") + F.col("i")).alias("g"), F.element_at("tokens", F.col("i") + 1).alias("w"),
+                    "_doc"))
     tail_starts = F.sequence(F.greatest(F.lit(0), size - m), size - 1)
     requests = (live.select("start", F.explode(tail_starts).alias("i"))
                 .select((F.col("start") + F.col("i")).alias("g0"))
                 .select("g0", F.explode(F.sequence(F.lit(0), F.lit(m))).alias("j"))
                 .withColumn("g", F.col("g0") + F.col("j")))
     crossing = (requests.join(edge, "g")
-                .groupBy("g0").agg(F.array_sort(F.collect_list(F.struct("j", "w"))).alias("parts"))
-                .filter(F.size("parts") == n)
+                .groupBy("g0").agg(F.array_sort(F.collect_list(F.struct("j", "w"))).alias("parts"),
+                                   F.count_distinct("_doc").alias("_docs"))
+                .filter((F.size("parts") == n) & (F.col("_docs") == 1))
                 .select((F.col("g0") + 1).alias("pos"),
                         F.array_join(F.transform("parts", lambda p: p["w"]), " ").alias(out)))
     return inner.unionByName(crossing)
 
 
-def ngram_count(grams: DataFrame, col: str = "ngram") -> DataFrame:
-    return grams.groupBy(col).agg(F.count(F.lit(1)).alias("count"))
+def extract_ngrams(df: DataFrame, col: str, order_by: str, n: int = 2, doc: str | None = None,
+                   limit: int | None = None, out: str = "ngram") -> DataFrame:
+    """Every run of ``n`` consecutive words of the rows in ``order_by`` order: ``pos, ngram``.
+
+    N-grams cross line breaks: ``T`` words give ``max(T - n + 1, 0)`` rows.
+    With ``doc`` they stay inside a document (rows ordered by document, then
+    ``order_by``). ``limit`` keeps the first ``limit`` n-grams.
+    """
+    if n < 1:
+        raise ValueError("n must be at least 1")
+    order = order_by
+    if doc is not None:
+        from quarry.operators.ordering import with_position
+
+        df = with_position(df.select(doc, order_by, col), [F.col(doc), F.col(order_by)], out="_ord")
+        order = "_ord"
+    seq = corpus_words(df, col, order, keep=(doc,) if doc else ())
+    grams = sequence_ngrams(seq, n, out, doc=doc)
+    if limit is not None and limit > 0:
+        grams = grams.orderBy("pos").limit(limit)
+    return grams
+
+
+def ngram_count(df: DataFrame, col: str, order_by: str, n: int = 2, doc: str | None = None,
+                k: int | None = None) -> DataFrame:
+    """Counts of ``extract_ngrams``; with ``k`` only the ``k`` most frequent (``rank, ngram, count``)."""
+    counts = count_values(extract_ngrams(df, col, order_by, n, doc), "ngram")
+    return counts if k is None else top_counts(counts, "ngram", k)
+
+
+def count_values(df: DataFrame, col: str) -> DataFrame:
+    """Rows per value of ``col``: ``col, count``."""
+    return df.groupBy(col).agg(F.count(F.lit(1)).alias("count"))
 
 
 def top_counts(counts: DataFrame, key: str, k: int, count: str = "count", out: str = "rank") -> DataFrame:

@@ -136,7 +136,7 @@ def ngram_extraction(spark: SparkSession, folder: str, n: int = 2, out: str | No
 def ngram_count_top(spark: SparkSession, folder: str, n: int = 3, k: int = TOP_K) -> DataFrame:
     """The ``k`` most frequent n-grams of the corpus sequence."""
     grams = tx.sequence_ngrams(corpus_sequence(spark, folder), n)
-    return tx.top_counts(tx.ngram_count(grams), "ngram", k)
+    return tx.top_counts(tx.count_values(grams, "ngram"), "ngram", k)
 
 
 def approx_distinct_trigrams(spark: SparkSession, folder: str, n: int = 3, rsd: float = 0.01) -> DataFrame:
@@ -157,7 +157,7 @@ def ngram_sorted_run_counts(spark: SparkSession, folder: str, n: int = 3, out: s
     write_lines(grams.orderBy("pos"), f"{out}/ngrams", col="ngram")
     if write_sorted:
         write_lines(grams.orderBy("ngram"), f"{out}/sorted", col="ngram")
-    counted = publish(ordering.sortable_counts(tx.ngram_count(grams), "ngram"), f"{out}/counted_table")
+    counted = publish(ordering.sortable_counts(tx.count_values(grams, "ngram"), "ngram"), f"{out}/counted_table")
     write_lines(counted, f"{out}/counted", col="line")
     res = ordering.sort_lines(counted, "line", reverse=True).select("position", "line")
     write_lines(res, f"{out}/reverse_sorted", col="line")

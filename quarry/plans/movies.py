@@ -52,7 +52,7 @@ def parse_rating_list(spark: SparkSession, folder: str, out: str | None = None)
 def costar_pairs_directed(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Ordered co-star pairs per theatrical movie (a bag); also written as ``movie<TAB>a#b``."""
     out = output_dir(spark, "costar_pairs_directed", out)
-    res = publish(mv.costar_pairs(_credits(spark, folder), directed=True), f"{out}/table")
+    res = publish(mv.costar_pairs_directed(_credits(spark, folder)), f"{out}/table")
     write_delimited(res.select("movie", F.concat_ws("#", "star_a", "star_b")), f"{out}/pairs")
     return res
 
@@ -65,9 +65,7 @@ def costar_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def costar_count_directed(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Co-credit counts per ordered star pair; also written as ``a#b<TAB>count``."""
     out = output_dir(spark, "costar_count_directed", out)
-    counts = mv.costar_count(_credits(spark, folder), directed=True)
-    res = publish(counts.select("star_a", "star_b", F.concat_ws("#", "star_a", "star_b").alias("pair"), "count"),
-                  f"{out}/table")
+    res = publish(mv.costar_count_directed(_credits(spark, folder)), f"{out}/table")
     write_delimited(res.select("pair", "count"), f"{out}/counts")
     return res
 

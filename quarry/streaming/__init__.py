@@ -12,7 +12,8 @@ from quarry.streaming.feed import (
     run_upsert,
     upsert_sink,
     with_event_date,
+    write_records,
 )
 
 __all__ = ["RECORD_SCHEMA", "copies", "current_rows", "keyword_alerts", "keyword_window_counts", "read_records",
-           "record_word_counts", "run_append", "run_upsert", "upsert_sink", "with_event_date"]
+           "record_word_counts", "run_append", "run_upsert", "upsert_sink", "with_event_date", "write_records"]

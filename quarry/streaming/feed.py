@@ -78,6 +78,37 @@ def run_append(stream: DataFrame, sink: str, checkpoint: str, fmt: str = "parque
     return stream.sparkSession.read.format(fmt).load(sink)
 
 
+def write_records(records: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet", topic: str | None = None,
+                  options: dict | None = None, once: bool = True):
+    """Append keyed records to a topic (``fmt='kafka'``, ``sink`` = bootstrap servers) or a file sink.
+
+    Batch DataFrames are written directly; streaming ones through a query
+    with its progress in ``checkpoint``. Returns the started query (streams)
+    or ``None`` (batches).
+    """
+    options = dict(options or {})
+    if fmt == "kafka":
+        options.setdefault("kafka.bootstrap.servers", sink)
+        if topic:
+            options.setdefault("topic", topic)
+        records = records.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+    if not records.isStreaming:
+        w = records.write.format(fmt).options(**options).mode("append")
+        if fmt == "kafka":
+            w.save()
+        else:
+            w.save(sink)
+        return None
+    w = records.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint).options(**options)
+    if once:
+        w = w.trigger(availableNow=True)
+    q = w.start() if fmt in ("kafka", "console") else w.start(sink)
+    if once:
+        q.awaitTermination()
+        _raise_if_failed(q)
+    return q
+
+
 def _raise_if_failed(q) -> None:
     err = q.exception()
     if err is not None:

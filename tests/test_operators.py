@@ -366,3 +366,44 @@ def test_schema_of_parsed_titles(spark):
     df = spark.createDataFrame([("Film (2000)",)], "t string")
     fields = df.select(parse_title("t").alias("p")).schema["p"].dataType
     assert [f.dataType for f in fields.fields][:2] == [T.StringType(), T.IntegerType()]
+
+
+# --- n-gram operators with documents, limits and top-k ----------------------------
+
+def test_extract_ngrams_stay_inside_documents(spark):
+    rnd = random.Random(3)
+    rows_in, expected = [], []
+    for d in range(6):
+        doc_words = []
+        for j in range(rnd.randint(1, 5)):
+            ws = [rnd.choice(["a", "b", "c"]) for _ in range(rnd.randint(0, 3))]
+            rows_in.append((f"d{d}", j, " ".join(ws)))
+            doc_words += ws
+        expected += [" ".join(doc_words[i:i + 3]) for i in range(len(doc_words) - 2)]
+    df = spark.createDataFrame(rows_in, "doc string, line long, text string").repartition(3)
+    got = tx.extract_ngrams(df, "text", "line", n=3, doc="doc")
+    assert sorted(r["ngram"] for r in got.collect()) == sorted(expected)
+
+
+def test_extract_ngrams_limit_and_counts_top_k(spark):
+    df = lines_df(spark, ["a b a", "b a b"])
+    assert [r["ngram"] for r in tx.extract_ngrams(df, "text", "line_no", n=2, limit=3).orderBy("pos").collect()] == \
+        ["a b", "b a", "a b"]
+    top = tx.ngram_count(df, "text", "line_no", n=2, k=1).collect()
+    assert [(r["rank"], r["ngram"], r["count"]) for r in top] == [(1, "a b", 3)]
+
+
+def test_directed_pair_labels(spark):
+    df = spark.createDataFrame([credit("A", "m"), credit("B", "m")], CREDIT_SCHEMA)
+    assert rows(movies.costar_count_directed(df)) == [("A", "B", "A#B", 1), ("B", "A", "B#A", 1)]
+
+
+def test_write_records_batch_and_stream(spark, tmp_path):
+    from quarry.streaming import feed as fd
+
+    recs = spark.createDataFrame([("k1", "sismo"), (None, "calma")], "key string, value string")
+    fd.write_records(recs, str(tmp_path / "topic"), str(tmp_path / "ck"))
+    assert rows(spark.read.parquet(str(tmp_path / "topic"))) == sorted([("k1", "sismo"), (None, "calma")], key=repr)
+    stream = spark.readStream.schema("key string, value string").parquet(str(tmp_path / "topic"))
+    fd.write_records(ingest.filter_keywords(stream), str(tmp_path / "alerts"), str(tmp_path / "ck2"))
+    assert rows(spark.read.parquet(str(tmp_path / "alerts"))) == [("k1", "sismo")]
