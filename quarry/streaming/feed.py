@@ -158,7 +158,8 @@ def keyword_alerts(records: DataFrame, keywords=EARTHQUAKE_KEYWORDS) -> DataFram
 
 
 def with_event_date(records: DataFrame, out: str = "event_date") -> DataFrame:
-    return records.withColumn(out, F.to_date("timestamp"))
+    """Add the UTC calendar date of each record's timestamp, whatever the session time zone."""
+    return records.withColumn(out, F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / 86400).cast("int")))
 
 
 def copies(records: DataFrame) -> DataFrame:

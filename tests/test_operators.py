@@ -407,3 +407,19 @@ def test_write_records_batch_and_stream(spark, tmp_path):
     stream = spark.readStream.schema("key string, value string").parquet(str(tmp_path / "topic"))
     fd.write_records(ingest.filter_keywords(stream), str(tmp_path / "alerts"), str(tmp_path / "ck2"))
     assert rows(spark.read.parquet(str(tmp_path / "alerts"))) == [("k1", "sismo")]
+
+
+def test_times_do_not_depend_on_the_session_zone(spark):
+    df = spark.createDataFrame([("2024-01-07 00:30:00\tu\t1\tx",), ("2024-01-13 23:59:59\tu\t2\ty",)], "value string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for tz in ("UTC", "America/Santiago", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            recs = ingest.to_event_records(df.withColumn("line_no", F.lit(1)), "value")
+            results.append(sorted((r["key"], r["epoch"], r["wd"]) for r in recs.select(
+                "key", F.unix_seconds("timestamp").alias("epoch"),
+                weekday(F.substring("value", 1, 19)).alias("wd")).collect()))
+        assert results[0] == results[1] == results[2] == [("1", 1704587400, 1), ("2", 1705190399, 7)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
