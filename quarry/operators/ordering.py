@@ -4,10 +4,10 @@ No operator here uses a window over all rows in one partition. Two building
 blocks carry the rest:
 
 * ``with_offsets`` - a running sum in the order of a numeric key. Rows are cut
-  into contiguous key ranges ("buckets") of about ``rows_per_bucket`` rows; a
-  window per bucket gives the in-bucket running sum, and a bucket table
-  (bounded by ``MAX_BUCKETS`` rows, so it is safe to broadcast) gives each
-  bucket's starting offset.
+  into contiguous key ranges ("buckets") of about ``rows_per_bucket`` rows,
+  bounded by approximate quantiles of the key; a window per bucket gives the
+  in-bucket running sum, and a bucket table (bounded by ``MAX_BUCKETS`` rows,
+  so it is safe to broadcast) gives each bucket's starting offset.
 * ``with_position`` - dense 1-based positions in the order of any sort key.
   A range-partitioned sort numbers rows within each partition; the result is
   checkpointed so those numbers are fixed, and a table of per-partition counts
@@ -37,17 +37,26 @@ def _order_cols(order_by) -> list[Column]:
 
 def add_buckets(df: DataFrame, order_col: str, rows_per_bucket: int = ROWS_PER_BUCKET,
                 bucket: str = "_bucket") -> DataFrame:
-    """Tag rows with contiguous ranges of a numeric order key.
+    """Tag rows with contiguous ranges of a numeric order key holding similar row counts.
 
-    One scalar pass reads only ``order_col`` to find its range and row count.
-    The number of buckets never exceeds ``MAX_BUCKETS``.
+    The range bounds are approximate quantiles of ``order_col`` (a count and
+    a quantile pass, both reading only that column; at most
+    ``MAX_BUCKETS - 1`` values come back), so
+    gaps or outliers in the key do not pile rows into one bucket. Spark's
+    ``Bucketizer`` assigns the ranges with a binary search on the JVM.
     """
-    lo, hi, n = df.agg(F.min(order_col), F.max(order_col), F.count(F.lit(1))).first()
-    if not n:
+    from pyspark.ml.feature import Bucketizer
+
+    n = df.select(order_col).count()
+    nb = min(MAX_BUCKETS, max(1, math.ceil(n / rows_per_bucket))) if n else 1
+    if nb == 1:
         return df.withColumn(bucket, F.lit(0).cast("long"))
-    nb = min(MAX_BUCKETS, max(1, math.ceil(n / rows_per_bucket)))
-    width = max(1, math.ceil((hi - lo + 1) / nb))
-    return df.withColumn(bucket, F.expr(f"(`{order_col}` - ({lo})) div {width}"))
+    probs = [i / nb for i in range(1, nb)]
+    bounds = sorted(set(df.approxQuantile(order_col, probs, 1.0 / (4 * nb))))
+    splits = [-math.inf] + bounds + [math.inf]
+    keyed = df.withColumn("_key_d", F.col(order_col).cast("double"))
+    tagged = Bucketizer(splits=splits, inputCol="_key_d", outputCol="_bucket_d", handleInvalid="keep").transform(keyed)
+    return tagged.withColumn(bucket, F.col("_bucket_d").cast("long")).drop("_key_d", "_bucket_d")
 
 
 def with_offsets(df: DataFrame, order_col: str, size, out: str = "offset",

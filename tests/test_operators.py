@@ -423,3 +423,13 @@ def test_times_do_not_depend_on_the_session_zone(spark):
         assert results[0] == results[1] == results[2] == [("1", 1704587400, 1), ("2", 1705190399, 7)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_buckets_stay_balanced_when_the_key_has_outliers(spark):
+    keys = list(range(200)) + [10 ** 15]
+    df = spark.createDataFrame([(k,) for k in keys], "k long")
+    sizes = [r["n"] for r in ordering.add_buckets(df, "k", rows_per_bucket=20)
+             .groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")).collect()]
+    assert len(sizes) >= 8 and max(sizes) <= 60
+    got = rows(ordering.with_offsets(df, "k", 1, rows_per_bucket=20).select("k", "offset"))
+    assert got == sorted([(k, i) for i, k in enumerate(keys)], key=repr)
