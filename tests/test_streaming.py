@@ -18,17 +18,15 @@ def split_log(spark, sf001, tmp_path):
     """The record log split into three files by partition; two are visible at first."""
     log = spark.read.parquet(os.path.join(sf001, "tweet_feed.parquet"))
     src = tmp_path / "log"
-    parts = {}
-    for p in (0, 1, 2):
-        part = log.filter(F.col("partition") == p) if p < 2 else log.filter(F.col("partition") >= 2)
-        parts[p] = part
+    parts = {0: log.filter(F.col("partition") == 0), 1: log.filter(F.col("partition") == 1),
+             2: log.filter(F.col("partition") >= 2)}
     for p in (0, 1):
         parts[p].coalesce(1).write.parquet(str(src / f"part{p}"))
     return log, parts, src, tmp_path
 
 
-def _flatten(folder):
-    """Move nothing; list the Parquet data files below a folder."""
+def _data_files(folder):
+    """The Parquet data files below a folder."""
     return [os.path.join(d, f) for d, _, fs in os.walk(folder) for f in fs if f.endswith(".parquet")]
 
 
@@ -75,4 +73,4 @@ def test_alerts_keep_redeliveries(spark, split_log):
     parts[2].coalesce(1).write.parquet(str(src / "part2"))
     alerts = fd.run_append(fd.keyword_alerts(_stream(spark, src)), str(tmp / "a"), str(tmp / "ac"))
     assert rows(alerts) == rows(fd.keyword_alerts(log))
-    assert _flatten(str(tmp / "a"))
+    assert _data_files(str(tmp / "a"))
