@@ -17,6 +17,7 @@ blocks carry the rest:
 from __future__ import annotations
 
 import math
+import sys
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,11 +50,13 @@ def add_buckets(df: DataFrame, order_col: str, rows_per_bucket: int = ROWS_PER_B
 
     n = df.select(order_col).count()
     nb = min(MAX_BUCKETS, max(1, math.ceil(n / rows_per_bucket))) if n else 1
-    if nb == 1:
-        return df.withColumn(bucket, F.lit(0).cast("long"))
     probs = [i / nb for i in range(1, nb)]
-    bounds = sorted(set(df.approxQuantile(order_col, probs, 1.0 / (4 * nb))))
-    splits = [-math.inf] + bounds + [math.inf]
+    # A single bucket still goes through the Bucketizer: a literal bucket column
+    # would let the optimizer turn bucket joins into nested-loop joins.
+    bounds = sorted(set(df.approxQuantile(order_col, probs, 1.0 / (4 * nb)))) if probs else []
+    # The Bucketizer needs three or more split points; a split above every
+    # finite value keeps the ranges monotone and, for one bucket, adds an empty one.
+    splits = [-math.inf] + bounds + ([] if bounds else [sys.float_info.max]) + [math.inf]
     keyed = df.withColumn("_key_d", F.col(order_col).cast("double"))
     tagged = Bucketizer(splits=splits, inputCol="_key_d", outputCol="_bucket_d", handleInvalid="keep").transform(keyed)
     return tagged.withColumn(bucket, F.col("_bucket_d").cast("long")).drop("_key_d", "_bucket_d")
