@@ -166,17 +166,18 @@ def ngram_sorted_run_counts(spark: SparkSession, folder: str, n: int = 3, out: s
 
 # --- line files ---------------------------------------------------------------
 
-def sort_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """All lines of the triple file sorted ascending by code point, written as one ordered file."""
+def sort_lines(spark: SparkSession, folder: str, out: str | None = None, lines_path: str | None = None) -> DataFrame:
+    """All lines of the triple file (or of ``lines_path``) sorted ascending by code point, written as one ordered file."""
     out = output_dir(spark, "sort_lines", out)
-    res = ordering.sort_lines(table(spark, folder, "abstract_triples"), "line", tie="line_no").select("position", "line")
+    lines = triple_lines(spark, folder, lines_path)
+    res = ordering.sort_lines(lines, "line", tie="line_no").select("position", "line")
     write_lines(res, f"{out}/sorted", col="line")
     return res
 
 
-def sort_lines_reverse_preview(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
-    """The first ``k`` lines in descending code-point order."""
-    lines = table(spark, folder, "abstract_triples").select("line")
+def sort_lines_reverse_preview(spark: SparkSession, folder: str, k: int = 20, lines_path: str | None = None) -> DataFrame:
+    """The first ``k`` lines of the triple file (or of ``lines_path``) in descending code-point order."""
+    lines = triple_lines(spark, folder, lines_path).select("line")
     return ordering.sort_lines(lines, "line", reverse=True, k=k).select("position", "line")
 
 

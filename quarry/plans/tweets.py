@@ -135,6 +135,15 @@ def top_tweeters(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     return top.select(F.col("rank").cast("int"), "user_id", "tweets", (F.col("tweets") / total).alias("share"))
 
 
+def tweets_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept place rows per country code (upper-cased), with how many of them carry coordinates."""
+    geo, _ = ingest.clean_geo(table(spark, folder, "raw_tweets"))
+    placed = geo.filter(F.col("country").isNotNull()).withColumn("country", F.upper("country"))
+    located = F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    return placed.groupBy("country").agg(F.count(F.lit(1)).alias("tweets"),
+                                         F.count_if(located).alias("with_coordinates"))
+
+
 # --- reference SQL (DuckDB) -----------------------------------------------------
 
 FIELD_COUNT_SQL = """CASE WHEN line = '' THEN 1 WHEN regexp_replace(line, '\t+$', '') = '' THEN 0
@@ -213,3 +222,9 @@ SELECT CAST(row_number() OVER (ORDER BY tweets DESC, user_id) AS INTEGER) AS ran
 FROM (SELECT user_id, count(*) AS tweets FROM ({CLEAN_TWEETS_SQL}) c WHERE user_id IS NOT NULL GROUP BY user_id) u
 ORDER BY tweets DESC, user_id LIMIT 10
 """
+
+TWEETS_PER_COUNTRY_SQL = f"""
+SELECT upper(country) AS country, count(*) AS tweets,
+       count(*) FILTER (WHERE lat IS NOT NULL AND lon IS NOT NULL) AS with_coordinates
+FROM ({CLEAN_GEO_SQL}) g WHERE country IS NOT NULL GROUP BY upper(country)
+"""
