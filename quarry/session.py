@@ -8,7 +8,6 @@ without the setting gets a private temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -78,6 +77,3 @@ def local_path(path: str) -> str:
             path = path[1:]
     return path
 
-
-def exists_locally(path: str) -> bool:
-    return os.path.exists(local_path(path))

@@ -433,3 +433,10 @@ def test_buckets_stay_balanced_when_the_key_has_outliers(spark):
     assert len(sizes) >= 8 and max(sizes) <= 60
     got = rows(ordering.with_offsets(df, "k", 1, rows_per_bucket=20).select("k", "offset"))
     assert got == sorted([(k, i) for i, k in enumerate(keys)], key=repr)
+
+
+def test_title_keys_spell_missing_parts(spark):
+    df = spark.createDataFrame([credit("A", "Film", year=1999, num="II"), credit("B", "Show", year=None, num=None)],
+                               CREDIT_SCHEMA)
+    assert rows(movies.with_title_key(df).select("movie")) == [("Film##1999##II",), ("Show##-1##null",)]
+    assert rows(movies.with_title_key(df, sep="#").select("movie")) == [("Film#1999#II",), ("Show#-1#null",)]
