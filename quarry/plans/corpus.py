@@ -106,7 +106,7 @@ def merge_counts(spark: SparkSession, folder: str) -> DataFrame:
     return tx.merge_counts(abstracts, tweet_word_count(spark, folder))
 
 
-def approx_distinct_words(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_words(spark: SparkSession, folder: str, rsd: float = 0.005) -> DataFrame:
     """HyperLogLog estimate of the number of distinct words."""
     return tx.approx_distinct(tx.tokenize(spanish_abstracts(spark, folder), "abstract"), "word", rsd)
 
@@ -139,7 +139,7 @@ def ngram_count_top(spark: SparkSession, folder: str, n: int = 3, k: int = TOP_K
     return tx.top_counts(tx.count_values(grams, "ngram"), "ngram", k)
 
 
-def approx_distinct_trigrams(spark: SparkSession, folder: str, n: int = 3, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_trigrams(spark: SparkSession, folder: str, n: int = 3, rsd: float = 0.005) -> DataFrame:
     """HyperLogLog estimate of the number of distinct n-grams of the corpus sequence."""
     return tx.approx_distinct(tx.sequence_ngrams(corpus_sequence(spark, folder), n), "ngram", rsd)
 
