@@ -27,9 +27,11 @@ def test_gzipped_lines_round_trip(spark, tmp_path):
     df = spark.createDataFrame([("uno",), ("dos ñ",), ("",)], "line string")
     files.write_lines(df, str(tmp_path / "g"), gzip=True)
     names = [f for f in os.listdir(tmp_path / "g") if f.endswith(".gz")]
-    assert names
-    with gzip.open(tmp_path / "g" / names[0], "rt", encoding="utf-8") as fh:
-        assert fh.read()
+    text = ""
+    for name in names:
+        with gzip.open(tmp_path / "g" / name, "rt", encoding="utf-8") as fh:
+            text += fh.read()
+    assert sorted(text.split("\n")[:-1]) == ["", "dos ñ", "uno"]
     back = files.read_lines(spark, str(tmp_path / "g"), with_pos=True)
     assert sorted(r["line"] for r in back.collect()) == ["", "dos ñ", "uno"]
 
