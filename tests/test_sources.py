@@ -47,8 +47,11 @@ def test_edges_need_two_fields(spark, tmp_path):
 def test_split_write_gives_one_sorted_output_per_value(spark, tmp_path):
     df = spark.createDataFrame([("MALE", "b", 2), ("FEMALE", "c", 1), ("MALE", "a", 5)], "g string, s string, n long")
     files.write_split(df, "g", str(tmp_path / "s"), ["n"])
-    male = files.read_lines(spark, str(tmp_path / "s" / "g=MALE")).collect()
-    assert [r["line"] for r in male] == ["b\t2", "a\t5"]
+    folder = tmp_path / "s" / "g=MALE"
+    male = []
+    for name in sorted(f for f in os.listdir(folder) if f.startswith("part-")):
+        male += (folder / name).read_text(encoding="utf-8").split("\n")[:-1]
+    assert male == ["b\t2", "a\t5"]
     assert os.path.isdir(tmp_path / "s" / "g=FEMALE")
 
 
