@@ -3,9 +3,9 @@ credit/rating joins, quality routing, star rankings and series ratings.
 
 A title is identified by ``(title, year, num)`` where a null ``num`` equals
 only null, so every join on it uses ``eqNullSafe``. Pair generation is
-inherently quadratic in cast size; counts avoid it where they can by first
-reducing credits to ``(movie, star, multiplicity)``, and AQE splits skewed
-join partitions for the rest.
+inherently quadratic in cast size; counts first reduce credits to
+``(movie, star, multiplicity)``, and movies with very many rows are salted so
+their pairs are produced by many tasks.
 """
 
 from __future__ import annotations
@@ -120,31 +120,63 @@ def with_title_key(df: DataFrame, sep: str = "##", out: str = "movie") -> DataFr
     return df.withColumn(out, title_key(sep=sep))
 
 
-def costar_pairs(credits: DataFrame, directed: bool = False, type_: str | None = THEATRICAL) -> DataFrame:
+# A movie with more rows than this in a pair self-join is split into salted parts.
+HOT_MOVIE_ROWS = 100_000
+MAX_SALTS = 1024
+
+
+def _salted_pairs(rows: DataFrame, directed: bool, hot_rows: int = HOT_MOVIE_ROWS) -> DataFrame:
+    """Self-join ``rows`` (``star`` plus the title key) into star pairs of the same movie.
+
+    Movies with more than ``hot_rows`` rows are hot: their left rows get a salt
+    from a hash of the star and their right rows are repeated once per salt,
+    so each pair still appears exactly once while a hot movie's pairs are
+    produced by up to ``MAX_SALTS`` tasks instead of one. The hot-movie table
+    has at most ``rows / hot_rows`` entries, so it is broadcast. Without a hot
+    movie (one aggregation over the key columns tells) the plain join runs.
+    """
+    star_cond = (F.col("a.star") != F.col("b.star")) if directed else (F.col("a.star") < F.col("b.star"))
+    sizes = rows.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = (sizes.filter(F.col("_rows") > hot_rows)
+           .select(*KEY, F.least(F.ceil(F.col("_rows") / hot_rows), F.lit(MAX_SALTS)).cast("int").alias("_salts")))
+    if not hot.take(1):
+        a, b = rows.alias("a"), rows.alias("b")
+        return a.join(b, _key_match(a, b) & star_cond)
+    h = F.broadcast(hot).alias("h")
+    r = rows.alias("r")
+    tagged = (r.join(h, _key_match(r, h), "left")
+              .select("r.*", F.coalesce(F.col("h._salts"), F.lit(1)).alias("_salts")))
+    left = tagged.withColumn("_salt", F.pmod(F.xxhash64("star"), F.col("_salts")).cast("int")).drop("_salts")
+    right = tagged.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
+    a, b = left.alias("a"), right.alias("b")
+    return a.join(b, _key_match(a, b) & (F.col("a._salt") == F.col("b._salt")) & star_cond)
+
+
+def costar_pairs(credits: DataFrame, directed: bool = False, type_: str | None = THEATRICAL,
+                 hot_rows: int = HOT_MOVIE_ROWS) -> DataFrame:
     """Every pair of credit rows of one movie with different stars: ``movie, star_a, star_b``.
 
     Unordered pairs keep ``star_a < star_b``; directed pairs emit both orders.
-    Repeated credits multiply (bag semantics).
+    Repeated credits multiply (bag semantics). Hot movies are salted.
     """
     c = filter_titles(credits, type_).select("star", *KEY)
-    a, b = c.alias("a"), c.alias("b")
-    cond = _key_match(a, b) & ((F.col("a.star") != F.col("b.star")) if directed
-                               else (F.col("a.star") < F.col("b.star")))
-    return a.join(b, cond).select(title_key("a.title", "a.year", "a.num").alias("movie"),
-                                  F.col("a.star").alias("star_a"), F.col("b.star").alias("star_b"))
+    return _salted_pairs(c, directed, hot_rows).select(
+        title_key("a.title", "a.year", "a.num").alias("movie"),
+        F.col("a.star").alias("star_a"), F.col("b.star").alias("star_b"))
 
 
-def costar_count(credits: DataFrame, directed: bool = False, type_: str | None = THEATRICAL) -> DataFrame:
+def costar_count(credits: DataFrame, directed: bool = False, type_: str | None = THEATRICAL,
+                 hot_rows: int = HOT_MOVIE_ROWS) -> DataFrame:
     """Co-credit counts per star pair: ``star_a, star_b, count``.
 
     Credits are first reduced to one row per (movie, star) with its
     multiplicity, so repeated credits cost nothing extra in the self-join; a
-    pair's count is the sum of products of multiplicities. Directed counts
-    mirror the unordered ones with an ``explode`` instead of joining twice.
+    pair's count is the sum of products of multiplicities. Hot movies are
+    salted. Directed counts mirror the unordered ones with an ``explode``
+    instead of joining twice.
     """
     m = filter_titles(credits, type_).groupBy("star", *KEY).agg(F.count(F.lit(1)).alias("m"))
-    a, b = m.alias("a"), m.alias("b")
-    pairs = (a.join(b, _key_match(a, b) & (F.col("a.star") < F.col("b.star")))
+    pairs = (_salted_pairs(m, False, hot_rows)
              .select(F.col("a.star").alias("star_a"), F.col("b.star").alias("star_b"),
                      (F.col("a.m") * F.col("b.m")).alias("n"))
              .groupBy("star_a", "star_b").agg(F.sum("n").cast("long").alias("count")))

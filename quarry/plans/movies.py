@@ -90,9 +90,15 @@ def costar_count(spark: SparkSession, folder: str, out: str | None = None) -> Da
     return res
 
 
-def costar_top_pairs_from_raw_list(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
-    """The raw credit list to its ``k`` most frequent theatrical co-star pairs."""
-    credits = mv.parse_credit_list(table(spark, folder, "credit_list_lines"))
+def costar_top_pairs_from_raw_list(spark: SparkSession, folder: str, k: int = TOP_K,
+                                   out: str | None = None) -> DataFrame:
+    """The raw credit list to its ``k`` most frequent theatrical co-star pairs.
+
+    The parsed credits are stored once, so the pair join and its hot-movie
+    check read them instead of parsing the list again.
+    """
+    out = output_dir(spark, "costar_top_pairs_from_raw_list", out)
+    credits = publish(mv.parse_credit_list(table(spark, folder, "credit_list_lines")), f"{out}/credits")
     top = ordering.top_k(mv.costar_count(credits), k, [F.col("count").desc(), F.col("star_a"), F.col("star_b")])
     return top.select(F.col("rank").cast("int"), "star_a", "star_b", "count")
 

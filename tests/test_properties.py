@@ -44,3 +44,12 @@ def test_directed_counts_are_unordered_counts_mirrored(spark, sf001):
 def test_ranks_sum_to_one(spark, sf001):
     ranks = graph.pagerank(spark.read.parquet(f"{sf001}/wiki_links.parquet"))
     assert abs(ranks.agg(F.sum("rank")).first()[0] - 1.0) < 1e-9
+
+
+def test_salting_hot_movies_changes_nothing(spark, sf001):
+    credits = spark.read.parquet(f"{sf001}/star_credits.parquet")
+    plain = rows(movies.costar_count(credits))
+    assert rows(movies.costar_count(credits, hot_rows=5)) == plain
+    assert rows(movies.costar_count(credits, directed=True, hot_rows=3)) == rows(movies.costar_count(credits, directed=True))
+    bag = rows(movies.costar_pairs(credits))
+    assert rows(movies.costar_pairs(credits, hot_rows=4)) == bag
