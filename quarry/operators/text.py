@@ -141,16 +141,16 @@ def top_counts(counts: DataFrame, key: str, k: int, count: str = "count", out: s
 
 
 def token_stats(seq: DataFrame, orders=(1, 2, 3)) -> DataFrame:
-    """Total and distinct n-grams of a ``corpus_words`` sequence for each order ``n``."""
-    parts = []
+    """Total and distinct n-grams of a ``corpus_words`` sequence for each order ``n``.
+
+    All orders go through one aggregation: the distinct count is planned as a
+    partial aggregate on ``(n, ngram)`` followed by a count per ``n``.
+    """
+    grams = None
     for n in orders:
-        grams = sequence_ngrams(seq, n)
-        parts.append(grams.agg(F.lit(n).alias("n"), F.count(F.lit(1)).alias("total"),
-                               F.count_distinct("ngram").alias("distinct")))
-    res = parts[0]
-    for p in parts[1:]:
-        res = res.unionByName(p)
-    return res.select(F.col("n").cast("int"), "total", "distinct")
+        part = sequence_ngrams(seq, n).select(F.lit(n).cast("int").alias("n"), "ngram")
+        grams = part if grams is None else grams.unionByName(part)
+    return grams.groupBy("n").agg(F.count(F.lit(1)).alias("total"), F.count_distinct("ngram").alias("distinct"))
 
 
 def merge_counts(*tables: DataFrame, key: str = "word", count: str = "count", weights=None) -> DataFrame:
