@@ -35,18 +35,23 @@ RECORD_SCHEMA = T.StructType([
 
 def read_records(spark: SparkSession, source: str, fmt: str = "parquet", starting: str = "earliest",
                  options: dict | None = None, max_files_per_trigger: int | None = None,
-                 schema: T.StructType = RECORD_SCHEMA) -> DataFrame:
+                 schema: T.StructType = RECORD_SCHEMA, max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to a record log as a streaming DataFrame.
 
     ``fmt='kafka'``: ``source`` is the topic; pass ``kafka.bootstrap.servers``
-    in ``options`` (needs the Kafka connector on the classpath). Otherwise
+    in ``options`` (needs the Kafka connector on the classpath);
+    ``max_offsets_per_trigger`` splits a large backlog into bounded
+    micro-batches. Otherwise
     ``source`` is a Parquet file or folder of record files; a single file is
     read through its folder with a file-name filter.
     """
     options = dict(options or {})
     if fmt == "kafka":
-        raw = (spark.readStream.format("kafka").option("subscribe", source)
-               .option("startingOffsets", starting).options(**options).load())
+        reader = (spark.readStream.format("kafka").option("subscribe", source)
+                  .option("startingOffsets", starting).options(**options))
+        if max_offsets_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+        raw = reader.load()
         return raw.select("topic", "partition", "offset", "timestamp",
                           F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
     reader = spark.readStream.schema(schema).options(**options)
@@ -162,8 +167,16 @@ def with_event_date(records: DataFrame, out: str = "event_date") -> DataFrame:
     return records.withColumn(out, F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / 86400).cast("int")))
 
 
-def copies(records: DataFrame) -> DataFrame:
-    """Records grouped by (key, value, timestamp), null key equal to null, with their number."""
+def copies(records: DataFrame, max_delay: str | None = None) -> DataFrame:
+    """Records grouped by (key, value, timestamp), null key equal to null, with their number.
+
+    Exact by default, which keeps one state entry per distinct record. With
+    ``max_delay`` (for example ``"2 days"``) the stream may forget records
+    older than that behind the newest event time, bounding the state; a copy
+    arriving later than that is then dropped.
+    """
+    if max_delay and records.isStreaming:
+        records = records.withWatermark("timestamp", max_delay)
     return records.groupBy("key", "value", "timestamp").agg(F.count(F.lit(1)).alias("copies"))
 
 

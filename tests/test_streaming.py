@@ -74,3 +74,11 @@ def test_alerts_keep_redeliveries(spark, split_log):
     alerts = fd.run_append(fd.keyword_alerts(_stream(spark, src)), str(tmp / "a"), str(tmp / "ac"))
     assert rows(alerts) == rows(fd.keyword_alerts(log))
     assert _data_files(str(tmp / "a"))
+
+
+def test_bounded_copies_match_exact_when_copies_arrive_in_time(spark, split_log):
+    log, parts, src, tmp = split_log
+    parts[2].coalesce(1).write.parquet(str(src / "part2"))
+    bounded = fd.run_upsert(fd.copies(_stream(spark, src), max_delay="3650 days"), ["key", "value", "timestamp"],
+                            str(tmp / "b"), str(tmp / "bc"))
+    assert rows(bounded) == rows(fd.copies(log))
