@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from quarry.operators import ingest, ordering
 from quarry.operators import text as tx
 from quarry.plans.common import output_dir, table
-from quarry.sources.files import publish, read_lines, write_delimited, write_lines
+from quarry.sources.files import publish, read_numbered_lines, write_delimited, write_lines
 
 TOP_K = 10
 
@@ -27,11 +27,11 @@ TOP_K = 10
 def triple_lines(spark: SparkSession, folder: str, lines_path: str | None = None) -> DataFrame:
     """The triple lines: the ``abstract_triples`` table, or a plain or gzipped line file.
 
-    A line file is numbered in file order (``line_no`` increasing, not dense).
+    A line file is numbered in file order.
     """
     if lines_path is None:
         return table(spark, folder, "abstract_triples")
-    return read_lines(spark, lines_path, with_pos=True).select(F.col("pos").alias("line_no"), "line")
+    return read_numbered_lines(spark, lines_path)
 
 
 def spanish_abstracts(spark: SparkSession, folder: str, lines_path: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from quarry.operators import ingest, ordering
 from quarry.operators import text as tx
 from quarry.plans.common import output_dir, table
-from quarry.sources.files import publish, read_lines, write_delimited
+from quarry.sources.files import publish, read_numbered_lines, write_delimited
 from quarry.streaming.feed import RECORD_SCHEMA, read_records, run_append
 
 TOPIC = "tweets"
@@ -38,10 +38,10 @@ def _clean_and_write(kind: str, cleaned: DataFrame, rejected: DataFrame, spark:
 
 
 def tweet_dump(spark: SparkSession, folder: str, dump_path: str | None = None) -> DataFrame:
-    """The raw tweet lines: the ``raw_tweets`` table, or a gzipped dump numbered in file order."""
+    """The raw tweet lines: the ``raw_tweets`` table, or a (gzipped) dump numbered in file order."""
     if dump_path is None:
         return table(spark, folder, "raw_tweets")
-    return read_lines(spark, dump_path, with_pos=True).select(F.col("pos").alias("line_no"), "line")
+    return read_numbered_lines(spark, dump_path)
 
 
 def clean_tweets(spark: SparkSession, folder: str, out: str | None = None, dump_path: str | None = None) -> DataFrame:

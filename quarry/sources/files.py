@@ -31,6 +31,20 @@ def read_lines(spark: SparkSession, path: str, with_pos: bool = False) -> DataFr
                      F.monotonically_increasing_id().alias("pos"), "line")
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Scan a line file (or folder of them) as ``line_no, line`` in file order.
+
+    Files are taken in path order and lines in their order within each file;
+    ``line_no`` is dense and 0-based. Numbering needs one global sort, done
+    with the checkpointed positions of ``ordering.with_position``.
+    """
+    from quarry.operators.ordering import with_position
+
+    lines = read_lines(spark, path, with_pos=True)
+    numbered = with_position(lines, [F.col("file"), F.col("pos")], out="line_no")
+    return numbered.select((F.col("line_no") - 1).alias("line_no"), "line")
+
+
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = "\t",
                    null_value: str = "null") -> DataFrame:
     """Scan headerless delimited text by position with a declared schema and no quoting.

@@ -82,3 +82,16 @@ def test_jobs_read_raw_files_like_tables(spark, sf001, tmp_path):
     files.write_lines(acc.select(line.alias("v")), str(tmp_path / "acc"), col="v")
     from_csv = accidents.accidents_weekday(spark, sf001, csv_path=str(tmp_path / "acc"))
     assert rows(from_csv.select("id", "weekday")) == rows(accidents.accidents_weekday(spark, sf001).select("id", "weekday"))
+
+
+def test_numbered_lines_follow_file_order_across_files(spark, tmp_path):
+    folder = tmp_path / "many"
+    folder.mkdir()
+    # Files of different sizes, so the scan's partition order differs from name order.
+    (folder / "a.txt").write_text("a1\n", encoding="utf-8")
+    (folder / "b.txt").write_text("".join(f"b{i}\n" for i in range(50)), encoding="utf-8")
+    (folder / "c.txt").write_text("c1\nc2\n", encoding="utf-8")
+    got = [r["line"] for r in files.read_numbered_lines(spark, str(folder)).orderBy("line_no").collect()]
+    assert got == ["a1"] + [f"b{i}" for i in range(50)] + ["c1", "c2"]
+    assert [r["line_no"] for r in files.read_numbered_lines(spark, str(folder)).orderBy("line_no").collect()] == \
+        list(range(53))
