@@ -448,3 +448,11 @@ def test_salted_pairs_keep_multiplicities(spark):
     for hot in (1, 2, 100):
         assert rows(movies.costar_count(df, hot_rows=hot)) == [("A", "B", 2), ("A", "C", 3), ("B", "C", 1)]
         assert len(movies.costar_pairs(df, directed=True, hot_rows=hot).collect()) == 2 * (2 + 2 + 1 + 1)
+
+
+def test_sort_by_rank_numbers_all_or_keeps_k(spark):
+    ranks = spark.createDataFrame([("a", 0.2), ("b", 0.5), ("c", 0.2), ("d", 0.1)], "id string, rank double")
+    assert [(r["position"], r["id"]) for r in graph.sort_by_rank(ranks).orderBy("position").collect()] == \
+        [(1, "b"), (2, "a"), (3, "c"), (4, "d")]
+    assert [(r["position"], r["id"]) for r in graph.sort_by_rank(ranks, k=2).orderBy("position").collect()] == \
+        [(1, "b"), (2, "a")]
