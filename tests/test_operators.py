@@ -144,6 +144,7 @@ def test_head_keeps_everything_for_non_positive_k(spark):
 # --- ingest -------------------------------------------------------------------
 
 def test_extract_abstracts_unescapes_quotes_only(spark):
+    # Made-up triples for this test; several are deliberately malformed.
     df = lines_df(spark, ['<s> <p> "di \\"hola\\" \\n"@es .', '<s> <p> "hello"@en .', "# comment", "",
                           '<s> <p> "sin fin', '<s> <p> <http://x/o> .', '<s> <p> "variante"@es-419 .'], "line")
     assert rows(ingest.extract_abstracts(df)) == [(0, 'di "hola" \\n')]
@@ -168,6 +169,7 @@ def test_geo_rows_drop_on_exactly_five_nulls(spark):
 
 
 def test_uneven_rows_use_the_first_line_width_and_ignore_trailing_empties(spark):
+    # Made-up lines for this test, some deliberately cut short or extended.
     df = spark.createDataFrame([(5, "a\tb\tc"), (6, "a\tb"), (7, "a\tb\tc\t"), (8, "a\tb\tc\td"), (4, "x\ty")],
                                "line_no long, line string")
     kept, rejected = ingest.reject_uneven_rows(df)
@@ -177,6 +179,7 @@ def test_uneven_rows_use_the_first_line_width_and_ignore_trailing_empties(spark)
 
 
 def test_cleaning_trims_control_characters_and_nulls(spark):
+    # A made-up tweet line for this test, with padding and a stray control character.
     fields = ["0", " 2024-01-01 00:00:00\x01", "u", "NULL", "", " hola ", "", "", "", "es", "1", "2", "f", "src"]
     df = lines_df(spark, [_tweet(fields)], "line")
     cleaned, _ = ingest.clean_tweets(df)
@@ -185,6 +188,7 @@ def test_cleaning_trims_control_characters_and_nulls(spark):
 
 
 def test_event_records_need_a_parsable_time(spark):
+    # Made-up tweet records for this test, two with unusable times.
     df = lines_df(spark, ["2024-01-07 10:00:00\tu\t42\tsismo", "2023-02-30 10:00:00\tu\t43\tx", "bad\tu\t44"], "value")
     recs = ingest.to_event_records(df, "value")
     assert [(r["key"], str(r["timestamp"])) for r in recs.collect()] == [("42", "2024-01-07 10:00:00")]
@@ -220,6 +224,7 @@ def test_title_grammar(spark, text, expected):
 
 
 def test_credit_list_blocks_stars_and_repeated_roles(spark):
+    # A made-up credit list for this test, with deliberately malformed blocks.
     header = ["head"] * 3
     body = ["Ann\tFilm (2000)  [Cop]", "\t\t\tFilm (2000)  [Cop]", "\t\t\t\"Show\" (1999) {E1}  [Me]", "",
             "\tNo Star (2001)", "", "Bob\tOther (1990)", "\t\t\tbroken", "",
@@ -232,6 +237,7 @@ def test_credit_list_blocks_stars_and_repeated_roles(spark):
 
 
 def test_rating_list_drops_only_bad_lines(spark):
+    # A made-up rating list for this test, with deliberately broken lines.
     def row(votes, score, title):
         return "      " + "0000001222" + " " + f"{votes:>8}" + " " + f"{score:>5}" + " " + title
 
@@ -357,6 +363,7 @@ def test_upsert_keeps_the_newest_version(spark):
 
 
 def test_documents_need_two_fields(spark):
+    # Made-up article lines for this test, some deliberately incomplete.
     df = lines_df(spark, ["  http://x\tX\tabs\textra  ", "http://y", "", "\thttp://z\tZ"], "line")
     got = rows(search.prepare_documents(df).select("url", "title", "abstract"))
     assert got == [("http://x", "X", "abs"), ("http://z", "Z", None)]
