@@ -127,16 +127,22 @@ def search_with_rank(spark: SparkSession, folder: str, queries=DEFAULT_QUERIES,
 
 # --- reference SQL (DuckDB) -----------------------------------------------------
 
-GRAPH_VERTICES_SQL = """
+def graph_vertices_sql(edges: str = "wiki_links") -> str:
+    """Vertices with out-degree and dangling flag of the edge relation ``edges`` (a view or subquery)."""
+    return f"""
 SELECT id, CAST(sum(o) AS BIGINT) AS out_degree, sum(o) = 0 AS dangling
-FROM (SELECT src AS id, 1 AS o FROM wiki_links UNION ALL SELECT dst AS id, 0 AS o FROM wiki_links) e GROUP BY id
+FROM (SELECT src AS id, 1 AS o FROM {edges} UNION ALL SELECT dst AS id, 0 AS o FROM {edges}) e GROUP BY id
 """
 
 
-def pagerank_sql(iterations: int = 10, damping: float = 0.85) -> str:
-    """PageRank as unrolled CTEs: one per update."""
+GRAPH_VERTICES_SQL = graph_vertices_sql()
+
+
+def pagerank_sql(iterations: int = 10, damping: float = 0.85, edges: str = "wiki_links") -> str:
+    """PageRank of the edge relation ``edges`` as unrolled CTEs: one per update."""
     d = repr(damping)
-    ctes = [f"v AS ({GRAPH_VERTICES_SQL})", "n AS (SELECT count(*) AS n FROM v)",
+    ctes = [f"el AS (SELECT src, dst FROM {edges})", f"v AS ({graph_vertices_sql('el')})",
+            "n AS (SELECT count(*) AS n FROM v)",
             "r0 AS (SELECT id, dangling, 1.0 / (SELECT n FROM n) AS rank FROM v)"]
     for i in range(1, iterations + 1):
         p = f"r{i - 1}"
@@ -147,7 +153,7 @@ def pagerank_sql(iterations: int = 10, damping: float = 0.85) -> str:
             + (SELECT coalesce(sum(rank), 0) FROM {p} WHERE dangling)) / (SELECT n FROM n) AS rank
   FROM v LEFT JOIN (
     SELECT e.dst AS id, sum({p}.rank / v.out_degree) AS c
-    FROM wiki_links e JOIN {p} ON e.src = {p}.id JOIN v ON v.id = e.src GROUP BY e.dst) c ON c.id = v.id)""")
+    FROM el e JOIN {p} ON e.src = {p}.id JOIN v ON v.id = e.src GROUP BY e.dst) c ON c.id = v.id)""")
     return "WITH " + ",\n".join(ctes) + f"\nSELECT id, rank FROM r{iterations}"
 
 

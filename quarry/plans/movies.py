@@ -8,9 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators import graph as gr
 from quarry.operators import movies as mv
 from quarry.operators import ordering
 from quarry.plans.common import output_dir, table
+from quarry.plans.links import pagerank_sql
 from quarry.sources.files import publish, write_delimited, write_split
 
 TOP_K = 10
@@ -105,6 +107,22 @@ def costar_top_pairs_from_raw_list(spark: SparkSession, folder: str, k: int = TO
 
 # --- ratings --------------------------------------------------------------------
 
+def costar_pagerank(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Ten-update PageRank of the co-star graph: ``id, rank`` per star.
+
+    Two stars are linked (both ways, once) when they share a theatrical movie,
+    so a star's rank grows with the number and standing of distinct partners.
+    The edges come from the salted pair counts, which already hold one row per
+    ordered pair; the ranks are also written as ``star<TAB>rank``.
+    """
+    out = output_dir(spark, "costar_pagerank", out)
+    edges = mv.costar_count(_credits(spark, folder), directed=True).select(
+        F.col("star_a").alias("src"), F.col("star_b").alias("dst"))
+    res = publish(gr.pagerank(edges), f"{out}/table")
+    write_delimited(res, f"{out}/ranks")
+    return res
+
+
 def credits_ratings_join(spark: SparkSession, folder: str) -> DataFrame:
     """Theatrical credits joined to their ratings: movie, star, gender, votes, score."""
     return mv.join_credits_ratings(_credits(spark, folder), _ratings(spark, folder))
@@ -213,6 +231,9 @@ SELECT star_a, star_b, star_a || '##' || star_b AS label, count,
 FROM (SELECT star_a, star_b, count(*) AS count FROM ({COSTAR_PAIRS_SQL}) p GROUP BY star_a, star_b) c
 """
 
+COSTAR_PAGERANK_SQL = pagerank_sql(
+    edges=f"(SELECT DISTINCT star_a AS src, star_b AS dst FROM ({COSTAR_PAIRS_DIRECTED_SQL}) p)")
+
 CREDITS_RATINGS_JOIN_SQL = f"""
 SELECT {_MOVIE} AS movie, a.star, a.gender, b.votes, b.score
 FROM {_THEATRICAL_CREDITS} a JOIN {_THEATRICAL_RATINGS} b ON {_KEY_JOIN}
