@@ -19,6 +19,7 @@ from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, IntegerType
 
 from quarry.llm.tables import map_batches, read_table
 
@@ -175,7 +176,7 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None, text: str =
         out = pa.array([encode(t or "") for t in batch.column(at).to_pylist()], pa.list_(pa.int32()))
         yield pa.RecordBatch.from_arrays([*others, out], [*names, ids])
 
-    schema = docs.drop(text).schema.add(ids, "array<int>")
+    schema = docs.drop(text).schema.add(ids, ArrayType(IntegerType()))
     return map_batches(docs, work, schema)
 
 
