@@ -17,6 +17,7 @@ import re
 from collections.abc import Iterator
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, IntegerType
@@ -28,7 +29,7 @@ VOCABULARY = "byte_bpe_50k.json"
 #: Pieces above this many bytes are merged with a heap.
 SHORT = 128
 #: Encoded words that a worker remembers at most.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 _ID = 20
 _TOKEN = (1 << _ID) - 1
 _NONE = 1 << 62
@@ -173,7 +174,7 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None, text: str =
         others = [c for i, c in enumerate(batch.columns) if i != at]
         names = [c for c in batch.schema.names if c != text]
         encode = coder().encode
-        out = pa.array([encode(t or "") for t in batch.column(at).to_pylist()], pa.list_(pa.int32()))
+        out = pa.array([np.array(encode(t.as_py() or ""), np.int32) for t in batch.column(at)], pa.list_(pa.int32()))
         yield pa.RecordBatch.from_arrays([*others, out], [*names, ids])
 
     schema = docs.drop(text).schema.add(ids, ArrayType(IntegerType()))
