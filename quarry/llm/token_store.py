@@ -11,15 +11,15 @@ from __future__ import annotations
 
 import hashlib
 import os
+import struct
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.bpe import definition_of
+from quarry.llm.bpe import byte_letters, definition_of
 from quarry.llm.tables import map_batches, read_table
 from quarry.session import new_output_dir
 
@@ -30,13 +30,17 @@ SAMPLE_DOCUMENTS = 1000
 SAMPLE_CHARS = 10_000
 DICTIONARY_BYTES = 64 << 10
 BLOCK_BYTES = 1 << 20
-REMEMBERED = 300_000
+REMEMBERED = 800_000
 LEVEL = 3
 
 _BLOCKS = ("part int, tokens_before long, n_tokens long, dictionary string, first_doc long, last_doc long, "
            "doc_ids array<long>, lengths array<long>, offsets array<long>, frames binary")
 
 
+def _serial(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that drops white space, remembering words.
 
@@ -52,18 +56,43 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
+        self.marks = {m.encode(): _serial(self.tokenizer.encode(m, add_special_tokens=False).ids)
+                      for m in ("", ".", ",")}
         self.known: dict[bytes, bytes] = {}
+        self.stems: dict[str, bytes] = {}
 
     def learn(self, words: set[bytes]) -> None:
-        new = list(words.difference(self.known))
-        for at in range(0, len(new), 4096):
-            part = new[at:at + 4096]
+        """Encode words that are not known yet.
+
+        A plain Latin word is one piece to these tokenizers whatever follows
+        it, and its capitals don't count; so it goes straight to the library's
+        model, and its forms with a full stop or comma share the result. All
+        other words take the library's whole way.
+        """
+        others, tokenize = [], self.tokenizer.model.tokenize
+        for word in words.difference(self.known):
+            stem, mark = (word[:-1], word[-1:]) if word[-1:] in (b".", b",") else (word, b"")
+            if stem.isalpha():
+                piece = stem.lower().decode()
+            elif (letters := stem.decode()).isalpha() and max(letters) < "\u0250" and letters.lower().isalpha():
+                piece = letters.lower().encode().decode("latin-1").translate(self.letters)
+            else:
+                others.append(word)
+                continue
+            ids = self.stems.get(piece)
+            if ids is None:
+                ids = self.stems[piece] = _serial([t.id for t in tokenize(piece)])
+            self.known[word] = ids + self.marks[mark]
+        for at in range(0, len(others), 4096):
+            part = others[at:at + 4096]
             coded = self.tokenizer.encode_batch([w.decode() for w in part], add_special_tokens=False)
-            self.known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(part, coded, strict=True))
+            self.known.update((w, _serial(c.ids)) for w, c in zip(part, coded, strict=True))
 
     def encode(self, text: bytes) -> bytes:
         if len(self.known) > REMEMBERED:
             self.known.clear()
+            self.stems.clear()
         words = text.split()
         self.learn(set(words))
         return b"".join(map(self.known.__getitem__, words))
@@ -80,10 +109,13 @@ def train_dictionary(samples: list[bytes]) -> bytes:
         return b"".join(samples)[:DICTIONARY_BYTES]
 
 
-def _dictionary(raw: bytes):
+def _dictionary(raw: bytes, compress: bool = False):
     import zstandard
 
-    return zstandard.ZstdCompressionDict(raw) if raw else None
+    found = zstandard.ZstdCompressionDict(raw) if raw else None
+    if found and compress:
+        found.precompute_compress(level=LEVEL)  # else every document would load it anew
+    return found
 
 
 def write_store(docs: DataFrame, path: str, definition: str, end_id: int = END_ID) -> bytes:
@@ -104,7 +136,7 @@ def write_store(docs: DataFrame, path: str, definition: str, end_id: int = END_I
     spark.createDataFrame([(name, raw)], "dictionary string, content binary").coalesce(1).write.parquet(
         f"{path}/dictionary")
     shared = spark.sparkContext.broadcast({"definition": definition, "dictionary": raw})
-    end = np.array([end_id], "<u4").tobytes()
+    end = _serial([end_id])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
@@ -112,7 +144,7 @@ def write_store(docs: DataFrame, path: str, definition: str, end_id: int = END_I
         held = shared.value
         if "encoder" not in held:
             held["encoder"] = WordEncoder(held["definition"])
-        compress = zstandard.ZstdCompressor(level=LEVEL, dict_data=_dictionary(held["dictionary"])).compress
+        compress = zstandard.ZstdCompressor(level=LEVEL, dict_data=_dictionary(held["dictionary"], True)).compress
         part, before = TaskContext.get().partitionId(), 0
         ids: list[int | None] = []
         lengths: list[int] = []
