@@ -12,7 +12,7 @@ WORD_PATTERN = r"\p{L}+"
 TERM_PATTERN = r"[\p{L}\p{N}]+"
 # Trimming removes every character up to U+0020 at both ends (control
 # characters included), unlike Spark's trim, which removes only spaces.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 # Earthquake keywords matched as lower-case substrings by the alert jobs.
 EARTHQUAKE_KEYWORDS = ("terremoto", "temblor", "sismo", "quake")
@@ -60,7 +60,7 @@ def space_tokens(c, keep_trailing: bool = True) -> Column:
     line = col_of(c)
     if keep_trailing:
         return F.split(line, " ", -1)
-    stripped = F.regexp_replace(line, " +$", "")
+    stripped = F.regexp_replace(line, r" +\z", "")
     return (F.when(line == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, " ", -1)))
@@ -106,7 +106,7 @@ def field_count(line, sep: str = "\t") -> Column:
     An empty line has one field; a line made only of separators has none.
     """
     c = col_of(line)
-    stripped = F.regexp_replace(c, f"{sep}+$", "")
+    stripped = F.regexp_replace(c, f"{sep}+\\z", "")
     return (F.when(c == "", F.lit(1))
             .when(stripped == "", F.lit(0))
             .otherwise(F.size(F.split(stripped, sep, -1))))

@@ -112,7 +112,7 @@ def filter_titles(df: DataFrame, type_: str | None = THEATRICAL, require_episode
 
 
 def _key_match(a: DataFrame, b: DataFrame) -> Column:
-    return ((a["title"] == b["title"]) & (a["year"] == b["year"]) & a["num"].eqNullSafe(b["num"]))
+    return ((a["title"] == b["title"]) & a["year"].eqNullSafe(b["year"]) & a["num"].eqNullSafe(b["num"]))
 
 
 def with_title_key(df: DataFrame, sep: str = "##", out: str = "movie") -> DataFrame:
@@ -120,63 +120,53 @@ def with_title_key(df: DataFrame, sep: str = "##", out: str = "movie") -> DataFr
     return df.withColumn(out, title_key(sep=sep))
 
 
-# A movie with more rows than this in a pair self-join is split into salted parts.
-HOT_MOVIE_ROWS = 100_000
-MAX_SALTS = 1024
+# Rows of one movie that meet in a task are at most this many from each side.
+BLOCK_ROWS = 2_000
 
 
-def _salted_pairs(rows: DataFrame, directed: bool, hot_rows: int = HOT_MOVIE_ROWS) -> DataFrame:
+def _star_pairs(rows: DataFrame, directed: bool, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Self-join ``rows`` (``star`` plus the title key) into star pairs of the same movie.
 
-    Movies with more than ``hot_rows`` rows are hot: their left rows get a salt
-    from a hash of the star and their right rows are repeated once per salt,
-    so each pair still appears exactly once while a hot movie's pairs are
-    produced by up to ``MAX_SALTS`` tasks instead of one. The hot-movie table
-    has at most ``rows / hot_rows`` entries, so it is broadcast. Without a hot
-    movie (one aggregation over the key columns tells) the plain join runs.
+    Every movie is cut into blocks of about ``block_rows`` rows by a hash of
+    the star, and each block meets each block in a join key of its own. A pair
+    appears exactly once, and no key has more than ``block_rows`` squared pairs
+    to make, however large a cast is.
     """
+    sizes = rows.groupBy(*KEY).agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("_blocks"))
+    r, n = rows.alias("r"), sizes.alias("n")
+    cut = (r.join(n, _key_match(r, n)).select("r.*", "_blocks")
+           .withColumn("_own", F.pmod(F.xxhash64("star"), F.col("_blocks")).cast("int"))
+           .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))))
+    a, b = cut.alias("a"), cut.alias("b")
     star_cond = (F.col("a.star") != F.col("b.star")) if directed else (F.col("a.star") < F.col("b.star"))
-    sizes = rows.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = (sizes.filter(F.col("_rows") > hot_rows)
-           .select(*KEY, F.least(F.ceil(F.col("_rows") / hot_rows), F.lit(MAX_SALTS)).cast("int").alias("_salts")))
-    if not hot.take(1):
-        a, b = rows.alias("a"), rows.alias("b")
-        return a.join(b, _key_match(a, b) & star_cond)
-    h = F.broadcast(hot).alias("h")
-    r = rows.alias("r")
-    tagged = (r.join(h, _key_match(r, h), "left")
-              .select("r.*", F.coalesce(F.col("h._salts"), F.lit(1)).alias("_salts")))
-    left = tagged.withColumn("_salt", F.pmod(F.xxhash64("star"), F.col("_salts")).cast("int")).drop("_salts")
-    right = tagged.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
-    a, b = left.alias("a"), right.alias("b")
-    return a.join(b, _key_match(a, b) & (F.col("a._salt") == F.col("b._salt")) & star_cond)
+    return a.join(b, _key_match(a, b) & (F.col("a._own") == F.col("b._other"))
+                  & (F.col("a._other") == F.col("b._own")) & star_cond)
 
 
 def costar_pairs(credits: DataFrame, directed: bool = False, type_: str | None = THEATRICAL,
-                 hot_rows: int = HOT_MOVIE_ROWS) -> DataFrame:
+                 block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Every pair of credit rows of one movie with different stars: ``movie, star_a, star_b``.
 
     Unordered pairs keep ``star_a < star_b``; directed pairs emit both orders.
-    Repeated credits multiply (bag semantics). Hot movies are salted.
+    Repeated credits multiply (bag semantics).
     """
     c = filter_titles(credits, type_).select("star", *KEY)
-    return _salted_pairs(c, directed, hot_rows).select(
+    return _star_pairs(c, directed, block_rows).select(
         title_key("a.title", "a.year", "a.num").alias("movie"),
         F.col("a.star").alias("star_a"), F.col("b.star").alias("star_b"))
 
 
 def costar_count(credits: DataFrame, directed: bool = False, type_: str | None = THEATRICAL,
-                 hot_rows: int = HOT_MOVIE_ROWS) -> DataFrame:
+                 block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Co-credit counts per star pair: ``star_a, star_b, count``.
 
     Credits are first reduced to one row per (movie, star) with its
     multiplicity, so repeated credits cost nothing extra in the self-join; a
-    pair's count is the sum of products of multiplicities. Hot movies are
-    salted. Directed counts mirror the unordered ones with an ``explode``
+    pair's count is the sum of products of multiplicities. Directed counts mirror the unordered ones with an ``explode``
     instead of joining twice.
     """
     m = filter_titles(credits, type_).groupBy("star", *KEY).agg(F.count(F.lit(1)).alias("m"))
-    pairs = (_salted_pairs(m, False, hot_rows)
+    pairs = (_star_pairs(m, False, block_rows)
              .select(F.col("a.star").alias("star_a"), F.col("b.star").alias("star_b"),
                      (F.col("a.m") * F.col("b.m")).alias("n"))
              .groupBy("star_a", "star_b").agg(F.sum("n").cast("long").alias("count")))

@@ -7,12 +7,10 @@ hot word (``de``, ``the``) is combined before the shuffle.
 
 from __future__ import annotations
 
-from typing import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quarry.functions.text import ngrams_of, space_tokens, words
 from quarry.operators.ordering import ROWS_PER_BUCKET, top_k, with_offsets
@@ -172,87 +170,18 @@ def approx_distinct(df: DataFrame, col: str, rsd: float = 0.01, out: str = "esti
 # Frequent items from bounded memory: a mergeable Misra-Gries summary.
 # ---------------------------------------------------------------------------
 
-_SUMMARY_SCHEMA = T.StructType([
-    T.StructField("grp", T.LongType()),
-    T.StructField("item", T.StringType()),
-    T.StructField("c", T.LongType()),
-])
 
+def frequent_items(df: DataFrame, col: str, phi: float = 0.01, error: float = 0.001, out: str = "item") -> DataFrame:
+    """Items with count at least ``phi * N`` from Spark's bounded-memory frequent-items sketch.
 
-def _prune(counts: pd.Series, k: int) -> pd.Series:
-    """Keep at most ``k`` counters: subtract the (k+1)-th largest and drop the non-positive."""
-    if len(counts) <= k:
-        return counts
-    kth = counts.nlargest(k + 1).iloc[-1]
-    counts = counts - kth
-    return counts[counts > 0]
-
-
-def _summarize_partition(k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-
-        grp = TaskContext.get().partitionId()
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for b in batches:
-            items = b["item"].dropna()
-            total += len(items)
-            summary = _prune(summary.add(items.value_counts(), fill_value=0).astype("int64"), k)
-        out = pd.DataFrame({"grp": grp, "item": summary.index.astype(object), "c": summary.values})
-        yield pd.concat([out, pd.DataFrame({"grp": [grp], "item": [None], "c": [total]})], ignore_index=True)
-
-    return run
-
-
-def _merge_group(k: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        grp = int(pdf["grp"].iloc[0])
-        total = int(pdf.loc[pdf["item"].isna(), "c"].sum())
-        counters = pdf.dropna(subset=["item"]).groupby("item")["c"].sum()
-        counters = _prune(counters, k)
-        out = pd.DataFrame({"grp": grp, "item": counters.index.astype(object), "c": counters.values})
-        return pd.concat([out, pd.DataFrame({"grp": [grp], "item": [None], "c": [total]})], ignore_index=True)
-
-    return run
-
-
-def frequent_items(df: DataFrame, col: str, phi: float = 0.01, error: float = 0.001, fanout: int = 64,
-                   out: str = "item") -> DataFrame:
-    """Items with count at least ``phi * N`` from summaries of bounded size.
-
-    Each partition streams its Arrow batches through a Misra-Gries summary of
-    ``k = ceil(1 / error)`` counters; summaries are then merged in a tree of
-    ``fanout`` summaries per group, so no task ever holds more than
-    ``fanout * k`` counters. For every item the estimate ``e`` satisfies
-    ``c <= e <= c + error * N``; reported are the items with ``e >= phi * N``.
+    For every item the estimate ``e`` satisfies ``c <= e <= c + error * N``;
+    reported are the items with ``e >= phi * N``. The sketch tracks up to
+    ``8 / error`` items, within its guaranteed error of 3.5 / tracked. Null
+    items do not count.
     """
-    import math
-    import sys
-
-    from pyspark import cloudpickle
-
-    from quarry.session import work_dir
-
-    # Ship the summary functions by value so executors need not have this package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    work_dir(df.sparkSession)
-    k = int(math.ceil(1.0 / error))
-    level = (df.select(F.col(col).cast("string").alias("item"))
-             .mapInPandas(_summarize_partition(k), _SUMMARY_SCHEMA)
-             .checkpoint(eager=True))
-    groups = (level.agg(F.max("grp")).first()[0] or 0) + 1
-    while True:
-        groups = max(1, math.ceil(groups / fanout))
-        level = (level.withColumn("grp", F.expr(f"grp div {fanout}"))
-                 .groupBy("grp").applyInPandas(_merge_group(k), _SUMMARY_SCHEMA))
-        if groups == 1:
-            break
-    level = level.checkpoint(eager=True)
-    row = level.agg(F.sum(F.when(F.col("item").isNull(), F.col("c"))).alias("n"),
-                    F.sum(F.when(F.col("item").isNotNull(), F.col("c"))).alias("m")).first()
-    n_total, m_total = int(row["n"] or 0), int(row["m"] or 0)
-    slack = (n_total - m_total) // (k + 1)
-    return (level.filter(F.col("item").isNotNull())
-            .select(F.col("item").alias(out), (F.col("c") + F.lit(slack)).cast("long").alias("estimate"))
-            .filter(F.col("estimate") >= F.lit(phi * n_total)))
+    tracked, k = math.ceil(8 / error), math.ceil(1 / phi) + 1
+    sketch = F.expr(f"approx_top_k(_item, {k}, {tracked})")
+    return (df.select(F.col(col).cast("string").alias("_item")).filter(F.col("_item").isNotNull())
+            .agg(F.count(F.lit(1)).alias("_n"), sketch.alias("_top"))
+            .select("_n", F.explode("_top").alias("_t")).filter(F.col("_t.count") >= phi * F.col("_n"))
+            .select(F.col("_t.item").alias(out), F.col("_t.count").cast("long").alias("estimate")))

@@ -48,7 +48,7 @@ def feed_dedup(spark: SparkSession, folder: str, out: str | None = None) -> Data
 
 
 def keyword_counts_per_window(spark: SparkSession, folder: str, out: str | None = None,
-                              lateness: str = "6 hours") -> DataFrame:
+                              lateness: str | None = None) -> DataFrame:
     """Earthquake-keyword records per ten-minute event-time window."""
     out = output_dir(spark, "keyword_counts_per_window", out)
     counts = fd.keyword_window_counts(fd.read_records(spark, feed_source(folder)), lateness=lateness)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quarry.operators import graph as gr
 from quarry.operators import search as se
 from quarry.plans.common import output_dir, table
-from quarry.sources.files import publish, read_edges, write_delimited
+from quarry.sources.files import publish, publish_next, read_current, read_edges, write_delimited
 
 # Searches run by the registered search jobs. The last one has no terms and
 # therefore returns nothing.
@@ -76,10 +76,10 @@ def _documents(spark, folder):
 
 
 def article_upsert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Documents keyed by url, the newest line winning, stored as a table that a rebuild overwrites."""
+    """Documents keyed by url, merged into the table that earlier runs left in ``out``; the newest line wins."""
     out = output_dir(spark, "article_upsert", out)
-    docs = se.upsert(se.prepare_documents(_lines(spark, folder)).drop("modified"))
-    return publish(docs.select("url", "title", "abstract", "line_no"), f"{out}/documents")
+    docs = se.prepare_documents(_lines(spark, folder)).select("url", "title", "abstract", "line_no")
+    return publish_next(se.upsert(docs, read_current(spark, f"{out}/documents")), f"{out}/documents")
 
 
 def build_index(spark: SparkSession, folder: str, out: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -104,25 +104,38 @@ def index_stats(spark: SparkSession, folder: str) -> DataFrame:
     return se.index_stats(_documents(spark, folder))
 
 
-def search(spark: SparkSession, folder: str, queries=DEFAULT_QUERIES, k: int = 10) -> DataFrame:
-    """The ``k`` best documents per query by field-weighted BM25."""
-    postings, stats, docs = build_index(spark, folder)
+def open_index(spark: SparkSession, folder: str, index: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Postings, statistics and documents of the index that :func:`build_index` stored in ``index``.
+
+    Without ``index`` a new one is built from the article lines.
+    """
+    if index is None:
+        return build_index(spark, folder)
+    return tuple(spark.read.parquet(f"{index.rstrip('/')}/{part}") for part in ("postings", "stats", "documents"))
+
+
+def search(spark: SparkSession, folder: str, queries=DEFAULT_QUERIES, k: int = 10, index: str | None = None) -> DataFrame:
+    """The ``k`` best documents per query by field-weighted BM25, from a stored ``index`` if one is named."""
+    postings, stats, docs = open_index(spark, folder, index)
     return se.search(postings, stats, docs, se.query_table(spark, queries), k=k)
 
 
-def explain_search(spark: SparkSession, folder: str, queries=DEFAULT_QUERIES) -> DataFrame:
+def explain_search(spark: SparkSession, folder: str, queries=DEFAULT_QUERIES, index: str | None = None) -> DataFrame:
     """Score parts of every match by field and query term."""
-    postings, stats, _ = build_index(spark, folder)
+    postings, stats, _ = open_index(spark, folder, index)
     return se.explain_search(postings, stats, se.query_table(spark, queries))
 
 
 def search_with_rank(spark: SparkSession, folder: str, queries=DEFAULT_QUERIES, weight: float = 1.0,
-                     k: int = 10) -> DataFrame:
-    """Search whose ordering lifts pages with a high PageRank, applied before the top-``k`` cut."""
-    postings, stats, _ = build_index(spark, folder)
-    ranks = gr.pagerank(_edges(spark, folder))
-    n = ranks.count()
-    return se.search_with_rank(postings, stats, se.query_table(spark, queries), ranks, n, weight=weight, k=k)
+                     k: int = 10, index: str | None = None, ranks: str | None = None) -> DataFrame:
+    """Search whose ordering lifts pages with a high PageRank, applied before the top-``k`` cut.
+
+    ``index`` names a stored index and ``ranks`` a stored result of
+    :func:`pagerank`; what is not named is computed.
+    """
+    postings, stats, _ = open_index(spark, folder, index)
+    table = spark.read.parquet(ranks) if ranks else gr.pagerank(_edges(spark, folder))
+    return se.search_with_rank(postings, stats, se.query_table(spark, queries), table, table.count(), weight=weight, k=k)
 
 
 # --- reference SQL (DuckDB) -----------------------------------------------------

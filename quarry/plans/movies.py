@@ -198,7 +198,7 @@ def series_best_episode_from_raw_list(spark: SparkSession, folder: str) -> DataF
 
 # --- reference SQL (DuckDB) -----------------------------------------------------
 
-_KEY_JOIN = "a.title = b.title AND a.year = b.year AND a.num IS NOT DISTINCT FROM b.num"
+_KEY_JOIN = "a.title = b.title AND a.year IS NOT DISTINCT FROM b.year AND a.num IS NOT DISTINCT FROM b.num"
 _MOVIE = "concat_ws('##', a.title, CAST(a.year AS VARCHAR), coalesce(a.num, 'null'))"
 _THEATRICAL_CREDITS = "(SELECT * FROM star_credits WHERE type = 'THEATRICAL_MOVIE')"
 _THEATRICAL_RATINGS = "(SELECT * FROM title_ratings WHERE type = 'THEATRICAL_MOVIE')"

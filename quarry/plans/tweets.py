@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from quarry.operators import ingest, ordering
 from quarry.operators import text as tx
 from quarry.plans.common import output_dir, table
+from quarry.session import path_kind
 from quarry.sources.files import publish, read_numbered_lines, write_delimited
 from quarry.streaming.feed import RECORD_SCHEMA, read_records, run_append
 
@@ -80,13 +81,20 @@ def event_records(spark: SparkSession, folder: str) -> DataFrame:
 def publish_records(records: DataFrame, topic_path: str, topic: str = TOPIC) -> DataFrame:
     """Append records to a file-backed topic in line order (one partition, offsets dense in ``line_no`` order).
 
-    The topic keeps ``line_no`` next to the record columns, as a message header would.
+    Records whose ``line_no`` the topic already holds are left out, and offsets
+    go on from its last one, so the job can run again. The topic keeps
+    ``line_no`` next to the record columns, as a message header would.
     """
+    spark, first = records.sparkSession, 0
+    if path_kind(spark, topic_path):
+        held = spark.read.parquet(topic_path)
+        records = records.join(held.select("line_no"), "line_no", "left_anti")
+        first = (held.agg(F.max("offset")).first()[0] or 0) + 1 if held.take(1) else 0
     with_offsets = ordering.with_offsets(records, "line_no", 1, out="offset")
-    rows = with_offsets.select(F.lit(topic).alias("topic"), F.lit(0).alias("partition"), "offset", "timestamp",
-                               "key", "value", "line_no")
+    rows = with_offsets.select(F.lit(topic).alias("topic"), F.lit(0).alias("partition"),
+                               (F.col("offset") + first).alias("offset"), "timestamp", "key", "value", "line_no")
     rows.write.mode("append").parquet(topic_path)
-    return rows.sparkSession.read.parquet(topic_path)
+    return spark.read.parquet(topic_path)
 
 
 def tweet_event_records(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

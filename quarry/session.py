@@ -69,11 +69,10 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/out/{name}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that plain-OS checks can look at a local path."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """``"file"``, ``"folder"`` or ``None``, as Spark's own file system sees ``path``."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.exists(where):
+        return None
+    return "file" if store.getFileStatus(where).isFile() else "folder"

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.session import path_kind
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from a folder of tables."""
@@ -46,18 +48,20 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = "\t",
-                   null_value: str = "null") -> DataFrame:
-    """Scan headerless delimited text by position with a declared schema and no quoting.
+                   null_value: str | None = None) -> DataFrame:
+    """Read headerless delimited text by position with a declared schema and no quoting.
 
+    Text columns hold the field exactly as it stands, also if it is empty or
+    says ``null``, unless ``null_value`` names a text that stands for null;
+    fields of other types are null if they cannot be read.
     Extra trailing fields are ignored; missing trailing fields are null.
     """
-    return (spark.read.schema(schema)
-            .option("sep", sep).option("quote", "").option("escape", "")
-            .option("nullValue", null_value).option("header", "false")
-            .option("mode", "PERMISSIVE").option("ignoreLeadingWhiteSpace", "false")
-            .option("ignoreTrailingWhiteSpace", "false")
-            .option("timestampFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-            .csv(path))
+    fields = F.split("value", "\\Q" + sep + "\\E", -1)
+    values = [F.get(fields, F.lit(i)) for i in range(len(schema))]
+    if null_value is not None:
+        values = [F.nullif(v, F.lit(null_value)) for v in values]
+    columns = [v.try_cast(f.dataType).alias(f.name) for v, f in zip(values, schema.fields, strict=True)]
+    return spark.read.text(path).select(*columns)
 
 
 def read_edges(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
@@ -129,3 +133,31 @@ def publish(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the completely written versions of a table."""
+    if path_kind(spark, path) is None:
+        return []
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(where)
+    names = [f.getPath().getName() for f in found]
+    return sorted(int(n[1:]) for n in names
+                  if n[1:].isdigit() and path_kind(spark, f"{path}/{n}/_SUCCESS"))
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The latest version of a table that :func:`publish_next` writes, or ``None`` before the first."""
+    versions = _versions(spark, path)
+    return spark.read.parquet(f"{path}/v{versions[-1]:06d}") if versions else None
+
+
+def publish_next(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the next version of a table and return it; readers of earlier versions are not disturbed.
+
+    ``df`` may be derived from the current version. A run that fails leaves
+    no complete version, and the next run writes it anew.
+    """
+    spark = df.sparkSession
+    number = max(_versions(spark, path), default=0) + 1
+    return publish(df, f"{path}/v{number:06d}")

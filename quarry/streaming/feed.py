@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.text import EARTHQUAKE_KEYWORDS, contains_any, words
-from quarry.session import local_path
+from quarry.session import path_kind
 
 RECORD_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -58,7 +58,7 @@ def read_records(spark: SparkSession, source: str, fmt: str = "parquet", startin
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = source
-    if os.path.isfile(local_path(source)):
+    if path_kind(spark, source) == "file":
         path, name = os.path.split(source.rstrip("/"))
         reader = reader.option("pathGlobFilter", name)
     return reader.format(fmt).load(path)
@@ -144,7 +144,7 @@ def run_upsert(aggregated: DataFrame, keys, table: str, checkpoint: str, once: b
 def current_rows(spark: SparkSession, table: str, keys, schema: T.StructType) -> DataFrame:
     """The latest row per key of an upsert table (the largest ``batch_id`` wins)."""
     keys = [keys] if isinstance(keys, str) else list(keys)
-    if not os.path.isdir(local_path(table)) and table.startswith(("/", "file:")):
+    if path_kind(spark, table) is None:
         return spark.createDataFrame([], schema)
     rows = spark.read.schema(T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])).parquet(table)
     others = [c for c in rows.columns if c not in keys and c != "batch_id"]
@@ -180,12 +180,13 @@ def copies(records: DataFrame, max_delay: str | None = None) -> DataFrame:
     return records.groupBy("key", "value", "timestamp").agg(F.count(F.lit(1)).alias("copies"))
 
 
-def keyword_window_counts(records: DataFrame, minutes: int = 10, lateness: str | None = "6 hours",
+def keyword_window_counts(records: DataFrame, minutes: int = 10, lateness: str | None = None,
                           keywords=EARTHQUAKE_KEYWORDS) -> DataFrame:
     """Keyword matches per ``minutes``-long event-time window aligned to midnight UTC.
 
-    ``lateness`` bounds how late a record may arrive and still count; it also
-    lets the stream drop state of closed windows.
+    Every match counts, however late it arrives; the state is one row per
+    window. ``lateness`` (for example ``"7 days"``) lets the stream forget
+    windows that far behind the newest record, and later matches with them.
     """
     hits = records.filter(contains_any("value", keywords))
     if lateness:

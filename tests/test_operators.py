@@ -453,8 +453,8 @@ def test_salted_pairs_keep_multiplicities(spark):
     df = spark.createDataFrame([credit("A", "m"), credit("A", "m"), credit("B", "m"), credit("C", "m"),
                                 credit("A", "m", num="II"), credit("C", "m", num="II")], CREDIT_SCHEMA)
     for hot in (1, 2, 100):
-        assert rows(movies.costar_count(df, hot_rows=hot)) == [("A", "B", 2), ("A", "C", 3), ("B", "C", 1)]
-        assert len(movies.costar_pairs(df, directed=True, hot_rows=hot).collect()) == 2 * (2 + 2 + 1 + 1)
+        assert rows(movies.costar_count(df, block_rows=hot)) == [("A", "B", 2), ("A", "C", 3), ("B", "C", 1)]
+        assert len(movies.costar_pairs(df, directed=True, block_rows=hot).collect()) == 2 * (2 + 2 + 1 + 1)
 
 
 def test_sort_by_rank_numbers_all_or_keeps_k(spark):

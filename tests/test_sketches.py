@@ -46,7 +46,7 @@ def test_frequent_items_merge_tree_on_skewed_input(spark):
     items = ["hot"] * 3000 + [f"w{rnd.randint(0, 400)}" for _ in range(5000)] + ["warm"] * 400 + [None] * 50
     rnd.shuffle(items)
     df = spark.createDataFrame([(x,) for x in items], "item string").repartition(24)
-    got = {r["item"]: r["estimate"] for r in tx.frequent_items(df, "item", phi=0.03, error=0.01, fanout=3).collect()}
+    got = {r["item"]: r["estimate"] for r in tx.frequent_items(df, "item", phi=0.03, error=0.01).collect()}
     exact = {}
     for x in items:
         if x is not None:

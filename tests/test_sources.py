@@ -17,9 +17,8 @@ def test_tsv_round_trip_with_nulls(spark, tmp_path):
                            T.StructField("x", T.DoubleType()), T.StructField("y", T.IntegerType())])
     df = spark.createDataFrame([("a b", 1, 0.1, None), (None, 12345678901, 7.7, -1), ("", 0, None, 3)], schema)
     files.write_delimited(df, str(tmp_path / "t"))
-    back = files.read_delimited(spark, str(tmp_path / "t"), schema)
-    # An empty string is written as nothing and read back as null; other values are exact.
-    expected = [("a b", 1, 0.1, None), (None, 12345678901, 7.7, -1), (None, 0, None, 3)]
+    back = files.read_delimited(spark, str(tmp_path / "t"), schema, null_value="null")
+    expected = [("a b", 1, 0.1, None), (None, 12345678901, 7.7, -1), ("", 0, None, 3)]
     assert rows(back) == sorted(expected, key=repr)
 
 
@@ -81,7 +80,7 @@ def test_jobs_read_raw_files_like_tables(spark, sf001, tmp_path):
     line = F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in acc.columns])
     files.write_lines(acc.select(line.alias("v")), str(tmp_path / "acc"), col="v")
     from_csv = accidents.accidents_weekday(spark, sf001, csv_path=str(tmp_path / "acc"))
-    assert rows(from_csv.select("id", "weekday")) == rows(accidents.accidents_weekday(spark, sf001).select("id", "weekday"))
+    assert rows(from_csv) == rows(accidents.accidents_weekday(spark, sf001))
 
 
 def test_numbered_lines_follow_file_order_across_files(spark, tmp_path):

@@ -82,3 +82,13 @@ def test_bounded_copies_match_exact_when_copies_arrive_in_time(spark, split_log)
     bounded = fd.run_upsert(fd.copies(_stream(spark, src), max_delay="3650 days"), ["key", "value", "timestamp"],
                             str(tmp / "b"), str(tmp / "bc"))
     assert rows(bounded) == rows(fd.copies(log))
+
+
+def test_late_matches_count_across_micro_batches(spark, tmp_path):
+    # Made-up records: each file is a micro-batch, and the second lies days behind the first.
+    for i, day in enumerate(("2020-01-09", "2020-01-01", "2020-01-05")):
+        batch = spark.sql(f"select 't' topic, 0 partition, {i}L offset, timestamp'{day} 10:03:00' timestamp, 'k' key, 'sismo' value")
+        batch.coalesce(1).write.mode("append").parquet(str(tmp_path / "src"))
+    stream = fd.read_records(spark, str(tmp_path / "src"), max_files_per_trigger=1)
+    counts = fd.run_upsert(fd.keyword_window_counts(stream), ["window_start"], str(tmp_path / "w"), str(tmp_path / "wc"))
+    assert [r["matches"] for r in counts.collect()] == [1, 1, 1]
