@@ -127,9 +127,9 @@ def write_store(docs: DataFrame, path: str, definition: str, end_id: int = END_I
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    sample = (docs.filter(F.length("text") > 0)
-              .select(F.xxhash64("doc_id").alias("h"), "doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
-              .orderBy("h", "doc_id").limit(SAMPLE_DOCUMENTS).collect())
+    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS).collect()
+    sample = (docs.filter(F.col("doc_id").isin([r["doc_id"] for r in chosen]) & (F.length("text") > 0))
+              .select(F.substring("text", 1, SAMPLE_CHARS).alias("text")).orderBy("doc_id").limit(SAMPLE_DOCUMENTS).collect())
     encoder = WordEncoder(definition)
     raw = train_dictionary([encoder.encode(r["text"].encode()) for r in sample])
     name = hashlib.sha256(raw).hexdigest()
