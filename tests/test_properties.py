@@ -46,10 +46,10 @@ def test_ranks_sum_to_one(spark, sf001):
     assert abs(ranks.agg(F.sum("rank")).first()[0] - 1.0) < 1e-9
 
 
-def test_salting_hot_movies_changes_nothing(spark, sf001):
+def test_cutting_movies_into_blocks_changes_nothing(spark, sf001):
     credits = spark.read.parquet(f"{sf001}/star_credits.parquet")
     plain = rows(movies.costar_count(credits))
-    assert rows(movies.costar_count(credits, hot_rows=5)) == plain
-    assert rows(movies.costar_count(credits, directed=True, hot_rows=3)) == rows(movies.costar_count(credits, directed=True))
+    assert rows(movies.costar_count(credits, block_rows=5)) == plain
+    assert rows(movies.costar_count(credits, directed=True, block_rows=3)) == rows(movies.costar_count(credits, directed=True))
     bag = rows(movies.costar_pairs(credits))
-    assert rows(movies.costar_pairs(credits, hot_rows=4)) == bag
+    assert rows(movies.costar_pairs(credits, block_rows=4)) == bag
