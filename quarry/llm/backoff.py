@@ -23,7 +23,7 @@ from quarry.llm.tables import read_table, stored
 from quarry.llm.words import chunks, find_words, mix
 
 #: Bytes of text in a block, and about as many answers in a shard.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 10 << 20
 #: Added to every word's count, one more for the unknown word.
 ADDED = 0.1
 #: Taken off the count of every arc, for words that have none.
