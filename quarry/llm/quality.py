@@ -157,7 +157,9 @@ def robust_shapes(stats: DataFrame) -> DataFrame:
     for _ in range(STEPS):
         shapes = stored(shapes, "quality-shapes")
         placed = stats.join(shapes, "grp").select("grp", *FEATURES, _distance().alias("distance"))
-        limits = placed.groupBy("grp").agg(F.percentile_approx("distance", CORE).alias("limit"))
+        # Stored, the limits have a known size: while they are few, they go to the rows and no group moves.
+        limits = stored(placed.groupBy("grp").agg(F.percentile_approx("distance", CORE).alias("limit")),
+                        "quality-limits")
         core = placed.join(limits, "grp").filter(F.col("distance") <= F.col("limit"))
         shapes = core.groupBy("grp").agg(*_sums()).mapInPandas(_fit, _SHAPE)
     return stored(shapes, "quality-shapes")
