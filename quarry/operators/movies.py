@@ -264,6 +264,25 @@ def star_counts_union(credits: DataFrame, ratings: DataFrame, type_: str | None
     return good.unionByName(bad)
 
 
+def title_catalog(credits: DataFrame, ratings: DataFrame, order_col: str = "line_no") -> DataFrame:
+    """One row per title and type found in either table, with its own rating, cast size, leading star and rated episodes.
+
+    Both tables go through one aggregation by title, so titles that only one of
+    them knows stay, and null years and numbers equal each other. The latest
+    rating without an episode counts as the title's own; the leading star has
+    the smallest billing, ties to the smaller name.
+    """
+    key = [*KEY, "type"]
+    rows = credits.select(*key, "star", "billing").unionByName(
+        ratings.select(*key, "episode", "votes", "score", order_col), allowMissingColumns=True)
+    own = F.max_by(F.struct("votes", "score"), F.when(F.isnull("episode"), F.col(order_col)))
+    lead = F.min(F.when(F.isnotnull("billing"), F.struct("billing", "star")))
+    return (rows.groupBy(*key)
+            .agg(own.alias("_own"), F.count_distinct("star").alias("stars"), lead.alias("_lead"),
+                 F.count_distinct("episode").alias("rated_episodes"))
+            .select(*key, "_own.votes", "_own.score", "stars", F.col("_lead.star").alias("lead_star"), "rated_episodes"))
+
+
 def series_average(ratings: DataFrame, key=KEY, sep: str = "#") -> DataFrame:
     """Unweighted mean episode score per TV series (null scores ignored)."""
     eps = filter_titles(ratings, "TV_SERIES", require_episode=True)

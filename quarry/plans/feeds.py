@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.plans.common import output_dir
+from quarry.plans.tweets import USER_LATEST_PROFILES_SQL, user_latest_profiles
 from quarry.streaming import feed as fd
 
 FEED = "tweet_feed"
@@ -32,6 +33,21 @@ def earthquake_alerts(spark: SparkSession, folder: str, out: str | None = None)
     return fd.run_append(alerts, f"{out}/alerts", f"{out}/checkpoint")
 
 
+def earthquake_alerts_with_author(spark: SparkSession, folder: str, out: str | None = None, topic: str | None = None,
+                                  fmt: str = "parquet", options: dict | None = None, once: bool = True) -> DataFrame:
+    """Every earthquake mention with its author's name, location and followers, appended to a sink exactly once.
+
+    Reads the record log of ``folder``, or ``topic`` in the format ``fmt`` (for
+    Kafka, ``options`` names the brokers). With ``once=False`` the job takes new
+    records until it is stopped.
+    """
+    out = output_dir(spark, "earthquake_alerts_with_author", out)
+    records = fd.read_records(spark, topic or feed_source(folder), fmt=fmt, options=options)
+    alerts = fd.with_author(fd.keyword_alerts(records), user_latest_profiles(spark, folder)).select(
+        "partition", "offset", "timestamp", "value", "user_id", "name", "location", "followers")
+    return fd.run_append(alerts, f"{out}/alerts", f"{out}/checkpoint", once=once)
+
+
 def feed_archive(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Every record copied once into a table partitioned by event date."""
     out = output_dir(spark, "feed_archive", out)
@@ -68,7 +84,15 @@ _MATCH = " OR ".join(f"contains(lower(value), '{k}')" for k in ("terremoto", "te
 
 EARTHQUAKE_ALERTS_SQL = f"SELECT partition, \"offset\", \"timestamp\", key, value FROM tweet_feed WHERE {_MATCH}"
 
-FEED_ARCHIVE_SQL = "SELECT topic, partition, \"offset\", \"timestamp\", key, value FROM tweet_feed"
+EARTHQUAKE_ALERTS_WITH_AUTHOR_SQL = f"""
+SELECT f.partition, f."offset", f."timestamp", f.value, f.user_id, p.name, p.location, p.followers
+FROM (SELECT *, nullif(nullif(regexp_replace(string_split(value, chr(9))[2], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'),
+                              ''), 'NULL') AS user_id
+      FROM tweet_feed WHERE {_MATCH}) f
+LEFT JOIN ({USER_LATEST_PROFILES_SQL}) p ON p.user_id = f.user_id
+"""
+
+FEED_ARCHIVE_SQL ="SELECT topic, partition, \"offset\", \"timestamp\", key, value FROM tweet_feed"
 
 FEED_DEDUP_SQL = "SELECT key, value, \"timestamp\", count(*) AS copies FROM tweet_feed GROUP BY key, value, \"timestamp\""
 

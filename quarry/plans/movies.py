@@ -196,6 +196,12 @@ def series_best_episode_from_raw_list(spark: SparkSession, folder: str) -> DataF
     return mv.series_best_episode(mv.parse_rating_list(table(spark, folder, "rating_list_lines")))
 
 
+def title_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw credit and rating lists to one catalogue of all titles that either holds."""
+    return mv.title_catalog(mv.parse_credit_list(table(spark, folder, "credit_list_lines")),
+                            mv.parse_rating_list(table(spark, folder, "rating_list_lines")))
+
+
 # --- reference SQL (DuckDB) -----------------------------------------------------
 
 _KEY_JOIN = "a.title = b.title AND a.year IS NOT DISTINCT FROM b.year AND a.num IS NOT DISTINCT FROM b.num"
@@ -390,3 +396,20 @@ SELECT concat_ws('#', title, coalesce(CAST(year AS VARCHAR), '-1'), coalesce(num
        arg_min(episode, (-score, episode)) AS best_episode, max(score) AS best_score, avg(score) AS mean_score
 FROM ({PARSE_RATING_LIST_SQL}) r WHERE type = 'TV_SERIES' AND episode IS NOT NULL GROUP BY title, year, num
 """
+
+TITLE_CATALOG_SQL = f"""
+WITH c AS ({PARSE_CREDIT_LIST_SQL}), r AS ({PARSE_RATING_LIST_SQL}),
+titles AS (SELECT title, year, num, type FROM c UNION SELECT title, year, num, type FROM r),
+own AS (SELECT * FROM r WHERE episode IS NULL
+        QUALIFY row_number() OVER (PARTITION BY title, year, num, type ORDER BY line_no DESC) = 1),
+leads AS (SELECT * FROM c WHERE billing IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY title, year, num, type ORDER BY billing, star) = 1),
+casts AS (SELECT title, year, num, type, count(DISTINCT star) AS stars FROM c GROUP BY ALL),
+episodes AS (SELECT title, year, num, type, count(DISTINCT episode) AS n FROM r GROUP BY ALL)
+SELECT t.title, t.year, t.num, t.type, own.votes, own.score, coalesce(casts.stars, 0) AS stars,
+       leads.star AS lead_star, coalesce(episodes.n, 0) AS rated_episodes
+FROM titles t
+""" + "\n".join(
+    f"LEFT JOIN {part} ON t.title = {part}.title AND t.type = {part}.type"
+    f" AND t.year IS NOT DISTINCT FROM {part}.year AND t.num IS NOT DISTINCT FROM {part}.num"
+    for part in ("own", "leads", "casts", "episodes"))

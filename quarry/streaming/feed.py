@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.functions.text import EARTHQUAKE_KEYWORDS, contains_any, words
+from quarry.functions.text import EARTHQUAKE_KEYWORDS, contains_any, java_trim, words
 from quarry.session import path_kind
 
 RECORD_SCHEMA = T.StructType([
@@ -69,7 +69,8 @@ def run_append(stream: DataFrame, sink: str, checkpoint: str, fmt: str = "parque
     """Append a stream to a file table with exactly-once commits; return the table.
 
     With ``once`` the query processes everything available and stops (a
-    restart later continues from the checkpoint).
+    restart later continues from the checkpoint). Without it, new records are
+    taken as they come, and the call returns when the query is stopped.
     """
     w = stream.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
     if partition_by:
@@ -77,9 +78,8 @@ def run_append(stream: DataFrame, sink: str, checkpoint: str, fmt: str = "parque
     if once:
         w = w.trigger(availableNow=True)
     q = w.start(sink)
-    if once:
-        q.awaitTermination()
-        _raise_if_failed(q)
+    q.awaitTermination()
+    _raise_if_failed(q)
     return stream.sparkSession.read.format(fmt).load(sink)
 
 
@@ -162,6 +162,17 @@ def keyword_alerts(records: DataFrame, keywords=EARTHQUAKE_KEYWORDS) -> DataFram
     return records.filter(contains_any("value", keywords)).select("partition", "offset", "timestamp", "key", "value")
 
 
+def with_author(records: DataFrame, profiles: DataFrame, author_field: int = 1) -> DataFrame:
+    """Add ``user_id`` (tab field ``author_field`` of the value) and that user's name, location and followers.
+
+    ``profiles`` has one row per ``user_id``. Records without an author or a
+    profile stay, with nulls.
+    """
+    field = java_trim(F.get(F.split("value", "\t", -1), F.lit(author_field)))
+    authored = records.withColumn("user_id", F.when(~field.isin("", "NULL"), field))
+    return authored.join(profiles.select("user_id", "name", "location", "followers"), "user_id", "left")
+
+
 def with_event_date(records: DataFrame, out: str = "event_date") -> DataFrame:
     """Add the UTC calendar date of each record's timestamp, whatever the session time zone."""
     return records.withColumn(out, F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / 86400).cast("int")))
