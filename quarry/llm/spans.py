@@ -105,6 +105,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "sentence")
     firsts = (runs.groupBy("run").agg(F.min(place).alias("kept_at"), F.count(F.lit(1)).alias("times"))
               .filter(F.col("times") > 1).select(F.col("run").alias("repeated"), "kept_at"))
+    # Read from storage, they meet the runs in a join of its own, where Spark can split a very common run.
+    firsts = stored(firsts, "repeated-runs")
     gone = (runs.join(firsts, F.col("run") == F.col("repeated")).filter(~place.eqNullSafe(F.col("kept_at")))
             .groupBy(F.col("doc_id").alias("cut_id")).agg(F.collect_set(F.struct("sentence", "n")).alias("repeated_runs")))
     joined = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("cut_id")), "left").drop("cut_id")
