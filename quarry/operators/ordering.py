@@ -3,11 +3,10 @@
 No operator here uses a window over all rows in one partition. Two building
 blocks carry the rest:
 
-* ``with_offsets`` - a running sum in the order of a numeric key. Rows are cut
-  into contiguous key ranges ("buckets") of about ``rows_per_bucket`` rows,
-  bounded by approximate quantiles of the key; a window per bucket gives the
-  in-bucket running sum, and a bucket table (bounded by ``MAX_BUCKETS`` rows,
-  so it is safe to broadcast) gives each bucket's starting offset.
+* ``with_offsets`` - a running sum in the order of a unique whole-number key.
+  Rows are cut into buckets by key range, so none holds more rows than its
+  range is wide; a window per bucket gives the in-bucket running sum, and a
+  table with one row per bucket gives each bucket's starting offset.
 * ``with_position`` - dense 1-based positions in the order of any sort key.
   A range-partitioned sort numbers rows within each partition; the result is
   checkpointed so those numbers are fixed, and a table of per-partition counts
@@ -16,16 +15,12 @@ blocks carry the rest:
 
 from __future__ import annotations
 
-import math
-import sys
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import padded_count_line
 from quarry.session import work_dir
 
-MAX_BUCKETS = 100_000
 ROWS_PER_BUCKET = 1 << 20
 _ID_BITS = 33
 
@@ -38,49 +33,35 @@ def _order_cols(order_by) -> list[Column]:
 
 def add_buckets(df: DataFrame, order_col: str, rows_per_bucket: int = ROWS_PER_BUCKET,
                 bucket: str = "_bucket") -> DataFrame:
-    """Tag rows with contiguous ranges of a numeric order key holding similar row counts.
+    """Tag rows with ranges of a unique whole-number key, each ``rows_per_bucket`` wide.
 
-    The range bounds are approximate quantiles of ``order_col`` (a count and
-    a quantile pass, both reading only that column; at most
-    ``MAX_BUCKETS - 1`` values come back), so
-    gaps or outliers in the key do not pile rows into one bucket. Spark's
-    ``Bucketizer`` assigns the ranges with a binary search on the JVM.
+    As no key repeats, a bucket holds at most that many rows (twice as many
+    around zero), whatever gaps and outliers the key has, and no pass over the
+    data is needed. The key should come in dense stretches, as line numbers,
+    offsets and Spark's increasing ids do: lone values make a bucket each.
     """
-    from pyspark.ml.feature import Bucketizer
-
-    n = df.select(order_col).count()
-    nb = min(MAX_BUCKETS, max(1, math.ceil(n / rows_per_bucket))) if n else 1
-    probs = [i / nb for i in range(1, nb)]
-    # A single bucket still goes through the Bucketizer: a literal bucket column
-    # would let the optimizer turn bucket joins into nested-loop joins.
-    bounds = sorted(set(df.approxQuantile(order_col, probs, 1.0 / (4 * nb)))) if probs else []
-    # The Bucketizer needs three or more split points; a split above every
-    # finite value keeps the ranges monotone and, for one bucket, adds an empty one.
-    splits = [-math.inf] + bounds + ([] if bounds else [sys.float_info.max]) + [math.inf]
-    keyed = df.withColumn("_key_d", F.col(order_col).cast("double"))
-    tagged = Bucketizer(splits=splits, inputCol="_key_d", outputCol="_bucket_d", handleInvalid="keep").transform(keyed)
-    return tagged.withColumn(bucket, F.col("_bucket_d").cast("long")).drop("_key_d", "_bucket_d")
+    return df.withColumn(bucket, F.expr(f"`{order_col}` div {rows_per_bucket}"))
 
 
 def with_offsets(df: DataFrame, order_col: str, size, out: str = "offset",
                  rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Add ``out``: the sum of ``size`` over all rows strictly before each row.
 
-    ``order_col`` must be numeric and unique. With ``size=1`` the result is a
-    0-based dense row number.
+    ``order_col`` must be a whole number and unique. With ``size=1`` the result
+    is a 0-based dense row number.
     """
     size_col = F.lit(size) if isinstance(size, int) else (F.col(size) if isinstance(size, str) else size)
     b = add_buckets(df.withColumn("_size", size_col.cast("long")), order_col, rows_per_bucket)
     w = Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     local = b.withColumn("_local", F.coalesce(F.sum("_size").over(w), F.lit(0)))
     starts = _bucket_starts(b.groupBy("_bucket").agg(F.sum("_size").alias("_total")), "_total")
-    return (local.join(F.broadcast(starts), "_bucket")
+    return (local.join(starts, "_bucket")
             .withColumn(out, F.col("_start") + F.col("_local"))
             .drop("_bucket", "_size", "_local", "_start"))
 
 
 def _bucket_starts(totals: DataFrame, total_col: str) -> DataFrame:
-    """Exclusive running total over a bucket table (at most ``MAX_BUCKETS`` rows)."""
+    """Exclusive running total over a table with one row per bucket."""
     w = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     return totals.select("_bucket", F.coalesce(F.sum(total_col).over(w), F.lit(0)).alias("_start"))
 
@@ -172,30 +153,25 @@ def count_runs(df: DataFrame, value: str, order_col: str, rows_per_bucket: int =
     ``out_count``. Runs are found without grouping by value, so one value
     holding a large share of the rows is not a hot key: every row compares
     with its predecessor (within its bucket, or the last row of the previous
-    bucket), run starts are forward-filled the same way, and the final count
-    groups by run start with map-side partial counts.
+    bucket). Only the rows that start a run go on; a run is as long as the way
+    to the next start, in its bucket or a later one.
     """
     b = add_buckets(df.select(order_col, value), order_col, rows_per_bucket)
+    buckets = Window.orderBy("_bucket")
+    # What each bucket has to know of the others: the last value before it, and how many rows.
+    ends = b.groupBy("_bucket").agg(F.max_by(value, order_col).alias("_last"), F.count(F.lit(1)).alias("_n"))
+    before = ends.select(
+        "_bucket", F.lag("_last").over(buckets).alias("_carry"), F.lag("_bucket").over(buckets).isNull().alias("_opens"),
+        (F.sum("_n").over(buckets) - F.col("_n")).alias("_rows_before"),
+        F.sum("_n").over(buckets.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_rows"))
     w = Window.partitionBy("_bucket").orderBy(order_col)
-    # Last value of each bucket, handed to the next non-empty bucket.
-    last = b.groupBy("_bucket").agg(F.max_by(value, order_col).alias("_last"))
-    carry = last.select("_bucket", F.lag("_last").over(Window.orderBy("_bucket")).alias("_carry"),
-                        F.lag("_bucket").over(Window.orderBy("_bucket")).isNotNull().alias("_has_carry"))
-    prev_in = F.lag(value).over(w)
-    first_in = F.row_number().over(w) == 1
-    flagged = (b.join(carry, "_bucket")
-               .withColumn("_prev", F.when(first_in, F.col("_carry")).otherwise(prev_in))
-               .withColumn("_has_prev", F.when(first_in, F.col("_has_carry")).otherwise(F.lit(True)))
-               .withColumn("_is_start", ~F.col("_has_prev") | ~F.col("_prev").eqNullSafe(F.col(value)))
-               .drop("_carry", "_has_carry", "_prev", "_has_prev"))
-    # Forward fill the latest run start across buckets.
-    ff = Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-    bucket_last_start = flagged.groupBy("_bucket").agg(
-        F.max(F.when(F.col("_is_start"), F.col(order_col))).alias("_ls"))
-    carried = bucket_last_start.select(
-        "_bucket", F.max("_ls").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_carried_start"))
-    filled = (flagged.join(F.broadcast(carried), "_bucket")
-              .withColumn(out_start, F.coalesce(F.max(F.when(F.col("_is_start"), F.col(order_col))).over(ff),
-                                                F.col("_carried_start"))))
-    return filled.groupBy(out_start).agg(F.min(value).alias(value), F.count(F.lit(1)).alias(out_count))
+    numbered = b.withColumns({"_row": F.row_number().over(w), "_previous": F.lag(value).over(w)}).join(before, "_bucket")
+    first = F.col("_row") == 1
+    previous = F.when(first, F.col("_carry")).otherwise(F.col("_previous"))
+    starts = (numbered.filter((first & F.col("_opens")) | ~previous.eqNullSafe(F.col(value)))
+              .select("_bucket", order_col, value, "_rows", (F.col("_rows_before") + F.col("_row")).alias("_at")))
+    later = starts.groupBy("_bucket").agg(F.min("_at").alias("_first")).select(
+        "_bucket", F.lead("_first").over(buckets).alias("_later"))
+    end = F.coalesce(F.lead("_at").over(w), F.col("_later"), F.col("_rows") + 1)
+    return starts.join(later, "_bucket").select(
+        F.col(order_col).alias(out_start), value, (end - F.col("_at")).alias(out_count))
