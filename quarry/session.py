@@ -69,10 +69,33 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/out/{name}/{uuid.uuid4().hex}"
 
 
+def _located(spark: SparkSession, path: str):
+    """Spark's own file system for ``path``, and the path as it knows it."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it does not exist."""
+    store, where = _located(spark, path)
+    return sorted(f.getPath().getName() for f in store.listStatus(where)) if store.exists(where) else []
+
+
 def path_kind(spark: SparkSession, path: str) -> str | None:
     """``"file"``, ``"folder"`` or ``None``, as Spark's own file system sees ``path``."""
-    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    store = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    store, where = _located(spark, path)
     if not store.exists(where):
         return None
     return "file" if store.getFileStatus(where).isFile() else "folder"
+
+
+class RunFolder:
+    """A fresh folder for the intermediate tables of one run, which can delete what it stored."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.path = spark, new_output_dir(spark, name)
+
+    def delete(self, label: str) -> None:
+        """Delete the table ``label`` of this folder."""
+        store, where = _located(self.spark, f"{self.path}/{label}")
+        store.delete(where, True)

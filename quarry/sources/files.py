@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.session import path_kind
+from quarry.session import folder_names, path_kind
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -137,11 +137,7 @@ def publish(df: DataFrame, path: str) -> DataFrame:
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
     """Numbers of the completely written versions of a table."""
-    if path_kind(spark, path) is None:
-        return []
-    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    found = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(where)
-    names = [f.getPath().getName() for f in found]
+    names = folder_names(spark, path)
     return sorted(int(n[1:]) for n in names
                   if n[1:].isdigit() and path_kind(spark, f"{path}/{n}/_SUCCESS"))
 
