@@ -3,9 +3,11 @@ archive, redelivery counting, keyword counts per event-time window and
 running word counts.
 
 Each job reads the log as a stream from its earliest records, processes all
-that is available and stops; its checkpoint folder lets a later run continue
-without losing or repeating records. The returned DataFrame is the sink's
-current content.
+that is available in bounded micro-batches and stops; its checkpoint folder lets
+a later run continue without losing or repeating records. With ``once=False``
+it takes new records until it is stopped. The returned DataFrame is the sink's
+current content. All jobs pass further keywords on to :func:`read_feed`, which
+say where the records come from.
 """
 
 from __future__ import annotations
@@ -19,6 +21,9 @@ from quarry.plans.tweets import USER_LATEST_PROFILES_SQL, user_latest_profiles
 from quarry.streaming import feed as fd
 
 FEED = "tweet_feed"
+#: Bounds of one micro-batch, so that a backlog is worked off in steps.
+FILES_PER_BATCH = 1000
+RECORDS_PER_BATCH = 50_000_000
 
 
 def feed_source(folder: str) -> str:
@@ -26,56 +31,62 @@ def feed_source(folder: str) -> str:
     return os.path.join(folder, f"{FEED}.parquet")
 
 
-def earthquake_alerts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def read_feed(spark: SparkSession, folder: str, topic: str | None = None, fmt: str = "parquet",
+              options: dict | None = None, files_per_batch: int = FILES_PER_BATCH,
+              records_per_batch: int = RECORDS_PER_BATCH) -> DataFrame:
+    """The record log of ``folder`` as a stream, or ``topic`` in the format ``fmt``.
+
+    For Kafka, ``options`` names the brokers, and ``records_per_batch`` bounds a
+    micro-batch; for files, ``files_per_batch`` does.
+    """
+    return fd.read_records(spark, topic or feed_source(folder), fmt=fmt, options=options,
+                           max_files_per_trigger=files_per_batch, max_offsets_per_trigger=records_per_batch)
+
+
+def earthquake_alerts(spark: SparkSession, folder: str, out: str | None = None, once: bool = True, **source) -> DataFrame:
     """Every record mentioning an earthquake keyword, appended to a sink exactly once."""
     out = output_dir(spark, "earthquake_alerts", out)
-    alerts = fd.keyword_alerts(fd.read_records(spark, feed_source(folder)))
-    return fd.run_append(alerts, f"{out}/alerts", f"{out}/checkpoint")
-
+    alerts = fd.keyword_alerts(read_feed(spark, folder, **source))
+    return fd.run_append(alerts, f"{out}/alerts", f"{out}/checkpoint", once=once)
 
-def earthquake_alerts_with_author(spark: SparkSession, folder: str, out: str | None = None, topic: str | None = None,
-                                  fmt: str = "parquet", options: dict | None = None, once: bool = True) -> DataFrame:
-    """Every earthquake mention with its author's name, location and followers, appended to a sink exactly once.
 
-    Reads the record log of ``folder``, or ``topic`` in the format ``fmt`` (for
-    Kafka, ``options`` names the brokers). With ``once=False`` the job takes new
-    records until it is stopped.
-    """
+def earthquake_alerts_with_author(spark: SparkSession, folder: str, out: str | None = None, once: bool = True,
+                                  **source) -> DataFrame:
+    """Every earthquake mention with its author's name, location and followers, appended to a sink exactly once."""
     out = output_dir(spark, "earthquake_alerts_with_author", out)
-    records = fd.read_records(spark, topic or feed_source(folder), fmt=fmt, options=options)
-    alerts = fd.with_author(fd.keyword_alerts(records), user_latest_profiles(spark, folder)).select(
+    alerts = fd.with_author(fd.keyword_alerts(read_feed(spark, folder, **source)), user_latest_profiles(spark, folder)).select(
         "partition", "offset", "timestamp", "value", "user_id", "name", "location", "followers")
     return fd.run_append(alerts, f"{out}/alerts", f"{out}/checkpoint", once=once)
 
 
-def feed_archive(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def feed_archive(spark: SparkSession, folder: str, out: str | None = None, once: bool = True, **source) -> DataFrame:
     """Every record copied once into a table partitioned by event date."""
     out = output_dir(spark, "feed_archive", out)
-    records = fd.with_event_date(fd.read_records(spark, feed_source(folder)))
-    table = fd.run_append(records, f"{out}/archive", f"{out}/checkpoint", partition_by="event_date")
+    records = fd.with_event_date(read_feed(spark, folder, **source))
+    table = fd.run_append(records, f"{out}/archive", f"{out}/checkpoint", once=once, partition_by="event_date")
     return table.select("topic", "partition", "offset", "timestamp", "key", "value")
 
 
-def feed_dedup(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def feed_dedup(spark: SparkSession, folder: str, out: str | None = None, once: bool = True, **source) -> DataFrame:
     """One row per distinct (key, value, timestamp) with the number of records carrying it."""
     out = output_dir(spark, "feed_dedup", out)
-    counted = fd.copies(fd.read_records(spark, feed_source(folder)))
-    return fd.run_upsert(counted, ["key", "value", "timestamp"], f"{out}/table", f"{out}/checkpoint")
+    counted = fd.copies(read_feed(spark, folder, **source))
+    return fd.run_upsert(counted, ["key", "value", "timestamp"], f"{out}/table", f"{out}/checkpoint", once=once)
 
 
 def keyword_counts_per_window(spark: SparkSession, folder: str, out: str | None = None,
-                              lateness: str | None = None) -> DataFrame:
+                              lateness: str | None = None, once: bool = True, **source) -> DataFrame:
     """Earthquake-keyword records per ten-minute event-time window."""
     out = output_dir(spark, "keyword_counts_per_window", out)
-    counts = fd.keyword_window_counts(fd.read_records(spark, feed_source(folder)), lateness=lateness)
-    return fd.run_upsert(counts, ["window_start"], f"{out}/table", f"{out}/checkpoint")
+    counts = fd.keyword_window_counts(read_feed(spark, folder, **source), lateness=lateness)
+    return fd.run_upsert(counts, ["window_start"], f"{out}/table", f"{out}/checkpoint", once=once)
 
 
-def stream_word_count(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def stream_word_count(spark: SparkSession, folder: str, out: str | None = None, once: bool = True, **source) -> DataFrame:
     """Running word counts over the texts (tab field 3) of the record stream."""
     out = output_dir(spark, "stream_word_count", out)
-    counts = fd.record_word_counts(fd.read_records(spark, feed_source(folder)))
-    return fd.run_upsert(counts, ["word"], f"{out}/table", f"{out}/checkpoint")
+    counts = fd.record_word_counts(read_feed(spark, folder, **source))
+    return fd.run_upsert(counts, ["word"], f"{out}/table", f"{out}/checkpoint", once=once)
 
 
 # --- reference SQL (DuckDB) -----------------------------------------------------

@@ -129,15 +129,18 @@ def upsert_sink(table: str):
 
 
 def run_upsert(aggregated: DataFrame, keys, table: str, checkpoint: str, once: bool = True) -> DataFrame:
-    """Run a streaming aggregate in update mode into an upsert table; return the current rows."""
+    """Run a streaming aggregate in update mode into an upsert table; return the current rows.
+
+    Without ``once`` new records are taken as they come, and the call returns
+    when the query is stopped.
+    """
     q = (aggregated.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
          .foreachBatch(upsert_sink(table)))
     if once:
         q = q.trigger(availableNow=True)
     handle = q.start()
-    if once:
-        handle.awaitTermination()
-        _raise_if_failed(handle)
+    handle.awaitTermination()
+    _raise_if_failed(handle)
     return current_rows(aggregated.sparkSession, table, keys, aggregated.schema)
 
 
