@@ -4,7 +4,8 @@ Two rules reject a document. The base rule looks at the document alone: too
 few words, or too many words inside repeated passages. The second compares
 documents of the same language and source: their transformed statistics get a
 robust centre and covariance (minimum covariance determinant), and a document
-far from the centre by Mahalanobis distance goes.
+far from the centre by Mahalanobis distance goes. Groups too small for that lean
+on their language, and small languages on the whole table.
 """
 
 from __future__ import annotations
@@ -34,8 +35,12 @@ FEATURES = list(LEAST_SPREAD)
 #: Share of a group's documents that fit its centre and covariance.
 CORE = 0.75
 STEPS = 3
-#: Groups below this size are too small for a covariance of their own.
+#: Groups below this size are too small for a covariance of their own, and take that of a wider group.
 MIN_GROUP = 50
+#: The wider group's centre counts as so many documents in the centre of a small group.
+PRIOR_DOCUMENTS = 5
+#: Stands for the group of all documents.
+WHOLE = 0
 #: Squared distance that one clean document in millions exceeds.
 MAX_DISTANCE = 50.0
 
@@ -140,8 +145,8 @@ def _distance() -> Column:
     return sum((x[i] * x[j] * F.col("inverse")[i * d + j] for i in range(d) for j in range(d)), F.lit(0.0))
 
 
-def robust_shapes(stats: DataFrame) -> DataFrame:
-    """Minimum-covariance-determinant estimates: one (grp, centre, inverse) row a group.
+def robust_shapes(stats: DataFrame, medians: DataFrame) -> DataFrame:
+    """Minimum-covariance-determinant estimates: one (grp, centre, inverse) row for each group in ``medians``.
 
     Starts from medians and repeats the concentration step: keep the
     ``CORE`` share of each group nearest to its centre, and take centre and
@@ -149,11 +154,8 @@ def robust_shapes(stats: DataFrame) -> DataFrame:
     so a group may hold any share of the rows.
     """
     d = len(FEATURES)
-    medians = stats.groupBy("grp").agg(
-        F.count(F.lit(1)).alias("n"), *(F.percentile_approx(f, 0.5).alias(f) for f in FEATURES))
     spread = [1 / LEAST_SPREAD[f] ** 2 if i == j else 0.0 for i, f in enumerate(FEATURES) for j in range(d)]
-    shapes = medians.filter(F.col("n") >= MIN_GROUP).select(
-        "grp", F.array(*FEATURES).alias("centre"), F.array(*map(F.lit, spread)).alias("inverse"))
+    shapes = medians.select("grp", F.col("middle").alias("centre"), F.array(*map(F.lit, spread)).alias("inverse"))
     for _ in range(STEPS):
         shapes = stored(shapes, "quality-shapes")
         placed = stats.join(shapes, "grp").select("grp", *FEATURES, _distance().alias("distance"))
@@ -165,23 +167,54 @@ def robust_shapes(stats: DataFrame) -> DataFrame:
     return stored(shapes, "quality-shapes")
 
 
+def _leaning(groups: DataFrame, known: DataFrame, wider: DataFrame) -> DataFrame:
+    """(grp, centre, inverse) of all ``groups`` (grp, wider): their own, or leaning on the wider group's."""
+    above = wider.select(F.col("grp").alias("wider"), F.col("centre").alias("wide_centre"),
+                         F.col("inverse").alias("wide_inverse"))
+    pulled = F.zip_with("middle", "wide_centre", lambda own, wide: (
+        (F.col("n") * own + F.lit(PRIOR_DOCUMENTS) * wide) / (F.col("n") + F.lit(PRIOR_DOCUMENTS))))
+    return groups.join(above, "wider").join(known, "grp", "left").select(
+        "grp", F.coalesce("centre", pulled, "wide_centre").alias("centre"),
+        F.coalesce("inverse", "wide_inverse").alias("inverse"))
+
+
+def group_shapes(stats: DataFrame) -> DataFrame:
+    """Centre and inverse covariance for every group of ``stats``, however small: (grp, centre, inverse).
+
+    Estimates come from documents that pass the base rule. A group of fewer than
+    ``MIN_GROUP`` has its language's covariance, and a centre between its own
+    median and its language's centre; a small language leans on the whole table.
+    """
+    passed = stats.filter(~F.col("base_failed")).select(
+        F.explode(F.array("grp", "language", F.lit(WHOLE).cast("long"))).alias("grp"), *FEATURES)
+    medians = stored(passed.groupBy("grp").agg(
+        F.count(F.lit(1)).alias("n"), F.array(*(F.percentile_approx(f, 0.5) for f in FEATURES)).alias("middle")),
+        "quality-medians")
+    shapes = robust_shapes(passed, medians.filter((F.col("n") >= MIN_GROUP) | (F.col("grp") == WHOLE)))
+    known = medians.join(shapes, "grp", "left")
+    groups = stored(stats.select("grp", F.col("language").alias("wider")).distinct(), "quality-groups")
+    languages = groups.select(F.col("wider").alias("grp"), F.lit(WHOLE).cast("long").alias("wider")).distinct()
+    languages = _leaning(languages, known, shapes.filter(F.col("grp") == WHOLE))
+    return stored(_leaning(groups, known, languages), "quality-shapes")
+
+
 def judge_documents(docs: DataFrame) -> DataFrame:
     """Statistics and verdict of every document: one row for each row of ``docs``.
 
     Needs doc_id, text, lang and source; other columns are ignored. A null text
     has no words and fails the base rule. Null languages and sources form
-    groups of their own. Groups under ``MIN_GROUP`` documents have no outliers.
+    groups of their own.
     """
     group = F.xxhash64(F.isnull("lang"), "lang", F.isnull("source"), "source")
-    stats = map_batches(docs.select("doc_id", group.alias("grp"), "text"), _add_statistics,
-                        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, grp long, {_STATS}")
+    language = F.xxhash64(F.isnull("lang"), "lang")
+    stats = map_batches(docs.select("doc_id", group.alias("grp"), language.alias("language"), "text"), _add_statistics,
+                        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, grp long, language long, {_STATS}")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     stats = stored(stats.withColumn("base_failed", failed).withColumns(_features()), "quality-statistics")
-    shapes = robust_shapes(stats.filter(~F.col("base_failed")))
-    return (stats.join(shapes, "grp", "left")
+    return (stats.join(group_shapes(stats), "grp", "left")
             .withColumn("distance", _distance())
-            .withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE))
-            .drop("grp", "centre", "inverse", *FEATURES))
+            .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= MAX_DISTANCE))
+            .drop("grp", "language", "centre", "inverse", *FEATURES))
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

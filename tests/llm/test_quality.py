@@ -43,6 +43,21 @@ def test_statistics_and_outliers(spark):
     assert {i for i, r in found.items() if r["kept"]} == clean
 
 
+def test_small_groups_are_judged_too(spark):
+    draw = random.Random(2)
+    word = lambda n=0: "".join(draw.choice("abcdefghij") for _ in range(n or draw.randrange(2, 9)))
+    prose = lambda: " ".join(word() for _ in range(150))
+    rows = [(i, prose(), "en", f"s{i % 40}") for i in range(120)]
+    rows += [(200 + i, " ".join(word(18) for _ in range(150)), "xx", f"s{i}") for i in range(20)]  # long words throughout
+    junk = {300: ("en", "s1"), 301: ("en", "alone"), 302: ("yy", "alone")}
+    # Made-up junk: symbols behind every word.
+    rows += [(i, " ".join(word() + "***" for _ in range(150)), *where) for i, where in junk.items()]
+    found = quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    found = {r["doc_id"]: r for r in found.collect()}
+    assert all(r["distance"] is not None for r in found.values())
+    assert {i for i, r in found.items() if not r["kept"]} == set(junk)
+
+
 def test_null_groups_and_empty_table(spark):
     schema = "doc_id long, text string, lang string, source string"
     assert quality.judge_documents(spark.createDataFrame([], schema)).count() == 0
