@@ -3,8 +3,14 @@
 A document's set holds its runs of five words. Two small collections of minimum
 hashes are computed for each set, and every pair of one value from each forms a
 table key: 2 x 7 hashes give 49 keys. Documents that share a key are candidates.
-Each key's documents gather around one of them, its hub; groups of documents that
+Each key's documents gather around two of them, its hubs; groups of documents that
 resemble a common hub are then compared exactly, whole sets against whole sets.
+
+One hub is any document of the key, the other the one whose minimum hashes are the
+most common. Where many pages hold one template, that is a document of little but
+the template, which pages with much text of their own would turn away. Documents
+that resemble neither hub are not compared under that key; a pair to which this
+happens at all common keys is missed.
 """
 
 from __future__ import annotations
@@ -162,6 +168,18 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
+def common_values(sets: DataFrame) -> DataFrame:
+    """How common the minimum hashes of each document are: (doc, common), for those that share any.
+
+    ``common`` adds up the logarithms of the numbers of documents that have the same value.
+    """
+    values = sets.select("doc", F.posexplode(F.concat("first", "second")).alias("i", "x"))
+    shared = stored(values.groupBy("i", "x").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1), "shared-values")
+    # Whole numbers add up to the same sum in any order.
+    weight = F.round(1000 * F.log2("n")).cast("long")
+    return stored(values.join(shared, ["i", "x"]).groupBy("doc").agg(F.sum(weight).alias("common")), "common-values")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every row of ``docs``.
 
@@ -179,12 +197,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = stored(found.filter((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()).groupBy(*equal).agg(
         F.min("doc_id").alias("doc"), *(F.min(c).alias(c) for c in ("first", "second", "sketch"))), "distinct-sets")
 
-    keys = (sets.select("doc", "second", F.posexplode("first").alias("i", "x"))
-            .select("doc", "i", "x", F.posexplode("second").alias("j", "y"))
-            .select("doc", F.xxhash64("i", "x", "j", "y").alias("key")))
+    keys = (sets.join(common_values(sets), "doc", "left")
+            .select("doc", "common", "second", F.posexplode("first").alias("i", "x"))
+            .select("doc", "common", "i", "x", F.posexplode("second").alias("j", "y"))
+            .select("doc", "common", F.xxhash64("i", "x", "j", "y").alias("key")))
     rank = F.struct(F.xxhash64("doc"), "doc")
-    hubs = (keys.groupBy("key").agg(F.min(rank)["doc"].alias("hub"), F.count(F.lit(1)).alias("n"))
-            .filter(F.col("n") > 1).select("key", "hub"))
+    most_common = F.struct("common", F.xxhash64("doc"), "doc")
+    hubs = (keys.groupBy("key").agg(F.min(rank)["doc"].alias("any"), F.max(most_common)["doc"].alias("central"),
+                                    F.count(F.lit(1)).alias("n"))
+            .filter(F.col("n") > 1).select("key", F.explode(F.array_distinct(F.array("any", "central"))).alias("hub")))
     pairs = keys.join(hubs, "key").select("doc", "hub").distinct().filter(F.col("doc") != F.col("hub"))
     of_hub = sets.select(F.col("doc").alias("hub"), F.col("sketch").alias("hub_sketch"))
     near = map_batches(

@@ -48,6 +48,20 @@ def test_equals_all_pairs(spark):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in found} == brute(texts)
 
 
+def test_copies_of_a_template_among_many_pages_that_hold_it(spark):
+    draw = random.Random(6)
+    rows, templates = [], 12
+    for t in range(templates):
+        template = [f"t{t}x{k}" for k in range(24)]
+        rows += [(t, " ".join(template)), (100 + t, " ".join([*template[:-1], "changed"]))]
+        for page in range(2500):
+            own = [f"p{t}x{page}x{k}" for k in range(draw.randrange(30, 61))]
+            rows.append((1000 + len(rows), " ".join(template + own)))
+    found = near.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = {r["doc_id"]: r["component_id"] for r in found.filter("component_id < 1000").collect()}
+    assert found == {i: i % 100 for t in range(templates) for i in (t, 100 + t)}
+
+
 def test_repeated_rows_null_ids_and_empty_table(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (2, "a b c d e f")]
     found = near.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
