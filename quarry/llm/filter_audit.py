@@ -33,6 +33,8 @@ LEAST_WORDS, LEAST_DISTINCT_PERCENT, MOST_CAPITALS_PERCENT = 50, 65, 5
 UNUSUAL = b"#$%&*|"
 _COPY = 1 << FILTERS.index("E")
 _LAST_ID = (1 << 63) - 1
+#: One entry of state holds about this many texts, as calling Python for each text would take most of the time.
+TEXTS_PER_STATE = 256
 #: The documents table is read in about this many micro-batches.
 BATCHES = 4
 
@@ -40,6 +42,7 @@ _CAPITAL, _UNUSUAL = np.zeros((2, 256), bool)
 _CAPITAL[65:91] = True
 _UNUSUAL[list(UNUSUAL)] = True
 _COUNTED = ["part", "failed", "good", "toxic"]
+_ROW = ["digest", "doc_id", *_COUNTED]
 
 
 def _judge(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -78,29 +81,28 @@ def _combine(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def _count_originals(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes of the counters that new rows of one text bring; state holds the original."""
-    original, changes = (state.get if state.exists else None), []
-    before = original
-    for frame in frames:
-        for copies, *row in zip(*(frame[c].tolist() for c in ("copies", "doc_id", *_COUNTED)), strict=True):
-            if copies:
-                changes.append((row[1], row[2] | _COPY, row[3], row[4], copies))
-                continue
-            row = tuple(row)
-            if original is None or row < original:
-                if original is not None:
-                    part, failed, good, toxic = original[1:]
-                    changes += [(part, failed, good, toxic, -1), (part, failed | _COPY, good, toxic, 1)]
-                original = row
-                changes.append((*row[1:], 1))
-            else:
-                changes.append((row[1], row[2] | _COPY, row[3], row[4], 1))
-    if original is not None and original != before:
-        state.update(original)
-    yield pd.DataFrame(changes, columns=[*_COUNTED, "n"])
-
-
-def count_failures(docs: DataFrame, labels: DataFrame, out: str) -> DataFrame:
+    """Changes of the counters that new rows of some texts bring; state holds the original of each text."""
+    new = pd.concat(list(frames))
+    copies, new = new[new["copies"] > 0], new[new["copies"] == 0]
+    held = pd.DataFrame(dict(zip(_ROW, state.get, strict=True))) if state.exists else new[:0]
+    held["digest"] = held["digest"].map(bytes)
+    rows = pd.concat([held[_ROW].assign(held=True), new[_ROW].assign(held=False)]).sort_values(_ROW)
+    original = ~rows["digest"].duplicated()
+    state.update(tuple(rows.loc[original.values, c].tolist() for c in _ROW))
+    changes = pd.concat([
+        rows[original & ~rows["held"]].assign(n=1), rows[~original & rows["held"]].assign(n=-1),
+        *(r.assign(failed=r["failed"] | _COPY) for r in (rows[~original].assign(n=1), copies.assign(n=copies["copies"])))])
+    yield changes.groupby(_COUNTED, as_index=False)["n"].sum()
+
+
+def _states(spark: SparkSession, path: str, texts: int) -> int:
+    """The number of state entries, which the first run fixes for all later ones."""
+    if path_kind(spark, path) is None:
+        spark.range(1).select(F.lit(max(1, texts // TEXTS_PER_STATE)).alias("states")).write.parquet(path)
+    return spark.read.parquet(path).first()["states"]
+
+
+def count_failures(docs: DataFrame, labels: DataFrame, out: str, texts: int = 1 << 24) -> DataFrame:
     """Documents by part and set of failed filters: ``part, failed, good, toxic, n``.
 
     ``docs`` is a stream with doc_id (a whole number), text and source; null
@@ -110,7 +112,8 @@ def count_failures(docs: DataFrame, labels: DataFrame, out: str) -> DataFrame:
     for A. Of the rows with one text, the original has the smallest doc_id, null
     being the largest; of several with that id, it is the first by source and
     label. All others are copies. Everything available is processed; progress and
-    counters stay in ``out``, where a later run goes on.
+    counters stay in ``out``, where a later run goes on. ``texts`` says roughly
+    how many documents are to be expected in all.
     """
     spark = docs.sparkSession
     judged = map_batches(docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc_id"), "text",
@@ -121,8 +124,11 @@ def count_failures(docs: DataFrame, labels: DataFrame, out: str) -> DataFrame:
         "digest", "doc_id", "part", "failed", *(F.coalesce(c, F.lit(False)).alias(c) for c in ("good", "toxic")))
     kind = "part string, failed int, good boolean, toxic boolean"
     combined = map_batches(rows, _combine, f"digest binary, doc_id long, {kind}, copies long")
-    changes = combined.groupBy("digest").applyInPandasWithState(
-        _count_originals, f"{kind}, n long", f"doc_id long, {kind}", "update", GroupStateTimeout.NoTimeout)
+    held = ("digest array<binary>, doc_id array<long>, part array<string>, failed array<int>, good array<boolean>, "
+            "toxic array<boolean>")
+    entry = F.pmod(F.xxhash64("digest"), F.lit(_states(spark, f"{out}/states", texts)))
+    changes = combined.withColumn("entry", entry).groupBy("entry").applyInPandasWithState(
+        _count_originals, f"{kind}, n long", held, "update", GroupStateTimeout.NoTimeout)
 
     def write(batch: DataFrame, number: int) -> None:
         batch.groupBy(*_COUNTED).agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(f"{out}/changes/batch={number}")
@@ -184,4 +190,4 @@ def audited_filters(spark: SparkSession, folder: str, out: str | None = None) ->
     files = -(-len(docs.inputFiles()) // BATCHES)
     stream = read_records(spark, f"{folder}/documents.parquet", schema=docs.schema, max_files_per_trigger=max(1, files))
     return order_report(count_failures(stream, read_table(spark, folder, "labels"),
-                                       out or new_output_dir(spark, "filter-audit")))
+                                       out or new_output_dir(spark, "filter-audit"), docs.count()))

@@ -65,7 +65,7 @@ def test_report_holds_for_any_arrival_order_and_restarts(spark, tmp_path, docume
 
     def run():
         stream = read_records(spark, source, schema=spark.createDataFrame([], SCHEMA).schema, max_files_per_trigger=1)
-        return rows(order_report(count_failures(stream, marks, out)))
+        return rows(order_report(count_failures(stream, marks, out, texts=1000)))
 
     for at in range(0, 300, 100):
         for k in (at, at + 50):
