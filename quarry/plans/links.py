@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import graph as gr
 from quarry.operators import search as se
+from quarry.operators.impacts import ImpactIndex, posting_impacts
 from quarry.plans.common import output_dir, table
 from quarry.sources.files import publish, publish_next, read_current, read_edges, write_delimited
 
@@ -126,16 +127,35 @@ def explain_search(spark: SparkSession, folder: str, queries=DEFAULT_QUERIES, in
     return se.explain_search(postings, stats, se.query_table(spark, queries))
 
 
-def search_with_rank(spark: SparkSession, folder: str, queries=DEFAULT_QUERIES, weight: float = 1.0,
-                     k: int = 10, index: str | None = None, ranks: str | None = None) -> DataFrame:
-    """Search whose ordering lifts pages with a high PageRank, applied before the top-``k`` cut.
+def build_ranked_index(spark: SparkSession, folder: str, out: str | None = None, weight: float = 1.0,
+                       index: str | None = None, ranks: str | None = None) -> str:
+    """Store postings by what they add to a score that a page's PageRank lifts, for :func:`search_with_rank`.
 
     ``index`` names a stored index and ``ranks`` a stored result of
-    :func:`pagerank`; what is not named is computed.
+    :func:`pagerank`; what is not named is computed. Returns the folder.
     """
+    out = output_dir(spark, "ranked_index", out)
     postings, stats, _ = open_index(spark, folder, index)
-    table = spark.read.parquet(ranks) if ranks else gr.pagerank(_edges(spark, folder))
-    return se.search_with_rank(postings, stats, se.query_table(spark, queries), table, table.count(), weight=weight, k=k)
+    table = publish(spark.read.parquet(ranks) if ranks else gr.pagerank(_edges(spark, folder)), f"{out}/ranks")
+    lift = 1.0 + weight * F.log(1.0 + table.count() * F.col("rank"))
+    ImpactIndex.write(posting_impacts(postings, stats, table.select(F.col("id").alias("url"), lift.alias("lift"))), out)
+    return out
+
+
+def search_with_rank(spark: SparkSession, folder: str, queries=DEFAULT_QUERIES, weight: float = 1.0,
+                     k: int = 10, ranked_index: str | None = None) -> DataFrame:
+    """Search whose ordering lifts pages with a high PageRank, applied before the top-``k`` cut.
+
+    Reads only postings that can still reach the best ``k``. ``ranked_index``
+    names a folder that :func:`build_ranked_index` filled, with its own
+    ``weight``; without it, one is built.
+    """
+    path = ranked_index or build_ranked_index(spark, folder, weight=weight)
+    top = ImpactIndex(spark, path).best(se.query_table(spark, queries), k)
+    ranks = spark.read.parquet(f"{path}/ranks").select(F.col("id").alias("url"), F.col("rank").alias("pagerank"))
+    return top.join(ranks, "url", "left").select(
+        "query", F.col("position").cast("int"), "url", "score", F.coalesce("pagerank", F.lit(0.0)).alias("pagerank"),
+        F.col("impact").alias("rank_score"))
 
 
 # --- reference SQL (DuckDB) -----------------------------------------------------
