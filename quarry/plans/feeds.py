@@ -15,11 +15,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from quarry.plans.common import output_dir
 from quarry.plans.tweets import USER_LATEST_PROFILES_SQL, user_latest_profiles
+from quarry.sources.files import publish_next, read_current
 from quarry.streaming import feed as fd
 
+ALERT = T.StructType([*(f for f in fd.RECORD_SCHEMA if f.name in ("partition", "offset", "timestamp", "value")),
+                      *(T.StructField(c, T.StringType()) for c in ("user_id", "name", "location", "followers"))])
 FEED = "tweet_feed"
 #: Bounds of one micro-batch, so that a backlog is worked off in steps.
 FILES_PER_BATCH = 1000
@@ -50,13 +54,37 @@ def earthquake_alerts(spark: SparkSession, folder: str, out: str | None = None,
     return fd.run_append(alerts, f"{out}/alerts", f"{out}/checkpoint", once=once)
 
 
+def refresh_profiles(spark: SparkSession, folder: str, profiles: str) -> DataFrame:
+    """Store the latest user profiles as the next version of the table ``profiles``."""
+    return publish_next(user_latest_profiles(spark, folder), profiles)
+
+
 def earthquake_alerts_with_author(spark: SparkSession, folder: str, out: str | None = None, once: bool = True,
-                                  **source) -> DataFrame:
-    """Every earthquake mention with its author's name, location and followers, appended to a sink exactly once."""
+                                  profiles: str | None = None, **source) -> DataFrame:
+    """Every earthquake mention with its author's name, location and followers, appended to a sink exactly once.
+
+    Each micro-batch takes the version of the stored table ``profiles`` that is
+    then the newest, so :func:`refresh_profiles` may run beside the stream. A table
+    that does not exist yet is made first.
+    """
     out = output_dir(spark, "earthquake_alerts_with_author", out)
-    alerts = fd.with_author(fd.keyword_alerts(read_feed(spark, folder, **source)), user_latest_profiles(spark, folder)).select(
-        "partition", "offset", "timestamp", "value", "user_id", "name", "location", "followers")
-    return fd.run_append(alerts, f"{out}/alerts", f"{out}/checkpoint", once=once)
+    profiles = profiles or f"{out}/profiles"
+    if read_current(spark, profiles) is None:
+        refresh_profiles(spark, folder, profiles)
+
+    def enrich(alerts: DataFrame) -> DataFrame:
+        return fd.with_author(alerts, read_current(spark, profiles)).select(ALERT.names)
+
+    return fd.run_enriched(fd.keyword_alerts(read_feed(spark, folder, **source)), enrich, ALERT, f"{out}/alerts",
+                           f"{out}/checkpoint", once=once)
+
+
+def earthquake_bursts(spark: SparkSession, folder: str, out: str | None = None, gap_minutes: int = 10,
+                      once: bool = True, **source) -> DataFrame:
+    """Bursts of earthquake mentions that follow each other within ``gap_minutes``, with their size and authors."""
+    out = output_dir(spark, "earthquake_bursts", out)
+    cells = fd.burst_cells(read_feed(spark, folder, **source), gap_minutes)
+    return fd.bursts(fd.run_upsert(cells, ["cell", "author"], f"{out}/cells", f"{out}/checkpoint", once=once), gap_minutes)
 
 
 def feed_archive(spark: SparkSession, folder: str, out: str | None = None, once: bool = True, **source) -> DataFrame:
@@ -95,14 +123,25 @@ _MATCH = " OR ".join(f"contains(lower(value), '{k}')" for k in ("terremoto", "te
 
 EARTHQUAKE_ALERTS_SQL = f"SELECT partition, \"offset\", \"timestamp\", key, value FROM tweet_feed WHERE {_MATCH}"
 
+_AUTHORED = f"""
+SELECT *, nullif(nullif(regexp_replace(string_split(value, chr(9))[2], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'),
+                        ''), 'NULL') AS user_id
+FROM tweet_feed WHERE {_MATCH}
+"""
+
 EARTHQUAKE_ALERTS_WITH_AUTHOR_SQL = f"""
 SELECT f.partition, f."offset", f."timestamp", f.value, f.user_id, p.name, p.location, p.followers
-FROM (SELECT *, nullif(nullif(regexp_replace(string_split(value, chr(9))[2], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'),
-                              ''), 'NULL') AS user_id
-      FROM tweet_feed WHERE {_MATCH}) f
+FROM ({_AUTHORED}) f
 LEFT JOIN ({USER_LATEST_PROFILES_SQL}) p ON p.user_id = f.user_id
 """
 
+EARTHQUAKE_BURSTS_SQL = f"""
+SELECT min("timestamp") AS burst_start, max("timestamp") AS burst_end, count(*) AS records, count(DISTINCT user_id) AS authors
+FROM (SELECT *, count(*) FILTER (opens) OVER (ORDER BY "timestamp") AS burst FROM (
+        SELECT *, coalesce("timestamp" - lag("timestamp") OVER (ORDER BY "timestamp") >= INTERVAL 10 MINUTE, true) AS opens
+        FROM ({_AUTHORED}) a) b) c GROUP BY burst
+"""
+
 FEED_ARCHIVE_SQL ="SELECT topic, partition, \"offset\", \"timestamp\", key, value FROM tweet_feed"
 
 FEED_DEDUP_SQL = "SELECT key, value, \"timestamp\", count(*) AS copies FROM tweet_feed GROUP BY key, value, \"timestamp\""

@@ -89,6 +89,12 @@ def path_kind(spark: SparkSession, path: str) -> str | None:
     return "file" if store.getFileStatus(where).isFile() else "folder"
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder; only for one that the same run has made."""
+    store, where = _located(spark, path)
+    store.delete(where, True)
+
+
 class RunFolder:
     """A fresh folder for the intermediate tables of one run, which can delete what it stored."""
 
@@ -97,5 +103,4 @@ class RunFolder:
 
     def delete(self, label: str) -> None:
         """Delete the table ``label`` of this folder."""
-        store, where = _located(self.spark, f"{self.path}/{label}")
-        store.delete(where, True)
+        remove_folder(self.spark, f"{self.path}/{label}")
