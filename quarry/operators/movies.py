@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import java_trim
 from quarry.functions.titles import TITLE_FIELDS, parse_title, title_key
 from quarry.operators.ordering import top_k_per_group, with_offsets, with_position
+from quarry.operators.related import distances
 
 THEATRICAL = "THEATRICAL_MOVIE"
 KEY = ("title", "year", "num")
@@ -189,6 +190,20 @@ def costar_count_directed(credits: DataFrame, type_: str | None = THEATRICAL, se
     return counts.select("star_a", "star_b", F.concat_ws(sep, "star_a", "star_b").alias("pair"), "count")
 
 
+def costar_distance(credits: DataFrame, type_: str | None = THEATRICAL) -> DataFrame:
+    """How many shared movies lie between the star with the most movies and every other: ``star, distance``.
+
+    Of several such stars the first by name is the centre. ``distance`` is null
+    for stars whom no chain of movies links to it.
+    """
+    # The year and the length of the number come first, so different movies never get the same text.
+    movie = F.concat_ws(":", F.coalesce(F.col("year").cast("string"), F.lit("")), F.coalesce(F.length("num"), F.lit(-1)),
+                        F.concat(F.coalesce("num", F.lit("")), "title")).alias("movie")
+    casts = filter_titles(credits, type_).select("star", movie).distinct()
+    centre = casts.groupBy("star").agg(F.count(F.lit(1)).alias("movies")).orderBy(F.col("movies").desc(), "star").first()
+    return distances(casts, centre["star"] if centre else "", "star", "movie").withColumnRenamed("member", "star")
+
+
 def join_credits_ratings(credits: DataFrame, ratings: DataFrame, type_: str | None = THEATRICAL) -> DataFrame:
     """Credits joined to ratings on the title key: ``movie, star, gender, votes, score``."""
     c = filter_titles(credits, type_).select("star", "gender", *KEY).alias("c")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import graph as gr
+from quarry.operators import related as rel
 from quarry.operators import search as se
 from quarry.operators.impacts import ImpactIndex, posting_impacts
 from quarry.plans.common import output_dir, table
@@ -61,6 +62,11 @@ def pagerank_until_converged(spark: SparkSession, folder: str, tolerance: float
     return gr.pagerank(_edges(spark, folder), tolerance=tolerance, max_iterations=max_iterations)
 
 
+def related_pages(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """For every page, the ``k`` pages most often linked from the same places, as a 'see also' list."""
+    return rel.related_pages(_edges(spark, folder), k)
+
+
 # --- documents and search ---------------------------------------------------------
 
 def _lines(spark, folder):
@@ -203,6 +209,15 @@ FROM (SELECT id, CAST(printf('%.11e', rank) AS DOUBLE) AS rank FROM ({PAGERANK_S
       ORDER BY rank DESC, id LIMIT 10) t
 """
 
+RELATED_PAGES_SQL = """
+WITH l AS (SELECT DISTINCT dst AS page, src FROM wiki_links WHERE src <> dst),
+n AS (SELECT page, count(*) AS n FROM l GROUP BY page),
+c AS (SELECT a.page, b.page AS related, count(*) AS common FROM l a JOIN l b ON a.src = b.src AND a.page <> b.page GROUP BY 1, 2),
+s AS (SELECT c.*, common / (x.n + y.n - common) AS similarity FROM c JOIN n x ON x.page = c.page JOIN n y ON y.page = c.related)
+SELECT page, CAST(rank AS INTEGER) AS rank, related, common, similarity FROM (
+  SELECT *, row_number() OVER (PARTITION BY page ORDER BY similarity DESC, related) AS rank FROM s) r WHERE rank <= 10
+"""
+
 _DOCS_SQL = """
 SELECT line_no, parts[1] AS url, parts[2] AS title, CASE WHEN len(parts) >= 3 THEN parts[3] END AS abstract
 FROM (SELECT line_no, string_split(t, chr(9)) AS parts FROM (

@@ -107,6 +107,11 @@ def costar_top_pairs_from_raw_list(spark: SparkSession, folder: str, k: int = TO
 
 # --- ratings --------------------------------------------------------------------
 
+def costar_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Degrees of separation: how many shared movies lie between the most active star and every other."""
+    return mv.costar_distance(table(spark, folder, "star_credits"))
+
+
 def costar_pagerank(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Ten-update PageRank of the co-star graph: ``id, rank`` per star.
 
@@ -237,6 +242,17 @@ SELECT star_a, star_b, star_a || '##' || star_b AS label, count,
 FROM (SELECT star_a, star_b, count(*) AS count FROM ({COSTAR_PAIRS_SQL}) p GROUP BY star_a, star_b) c
 """
 
+COSTAR_DISTANCE_SQL = f"""
+WITH RECURSIVE casts AS MATERIALIZED (SELECT DISTINCT star, struct_pack(title, year, num) AS movie FROM {_THEATRICAL_CREDITS} a),
+reached(star, distance) USING KEY (star) AS (
+  SELECT star, 0 FROM (SELECT star FROM casts GROUP BY star ORDER BY count(*) DESC, star LIMIT 1) c
+  UNION
+  SELECT DISTINCT b.star, r.distance + 1
+  FROM reached r JOIN casts a ON a.star = r.star JOIN casts b ON b.movie IS NOT DISTINCT FROM a.movie
+  WHERE b.star NOT IN (SELECT star FROM recurring.reached))
+SELECT star, distance FROM (SELECT DISTINCT star FROM casts) s LEFT JOIN reached USING (star)
+"""
+
 COSTAR_PAGERANK_SQL = pagerank_sql(
     edges=f"(SELECT DISTINCT star_a AS src, star_b AS dst FROM ({COSTAR_PAIRS_DIRECTED_SQL}) p)")
 
