@@ -27,13 +27,14 @@ def unescape(text: Column) -> Column:
 
 
 def escape_role(role: Column) -> Column:
-    """As :func:`escape`, and likewise for ``|>``, which ends a header."""
-    return F.regexp_replace(escape(role), r"\|(\\*)>", r"|\\$1>")
+    """As :func:`escape`, and likewise for ``|>``, which ends a header, and for roles that are named like a mark."""
+    return F.regexp_replace(F.regexp_replace(escape(role), r"\|(\\*)>", r"|\\$1>"), r"^(\\*)(next|end)\z", r"\\$1$2")
 
 
 def unescape_role(role: Column) -> Column:
     """The inverse of :func:`escape_role`."""
-    return unescape(F.regexp_replace(role, r"\|\\(\\*)>", r"|$1>"))
+    named = F.regexp_replace(role, r"^\\(\\*)(next|end)\z", r"$1$2")
+    return unescape(F.regexp_replace(named, r"\|\\(\\*)>", r"|$1>"))
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """Exact top-k inner-product search as a nearest-neighbour join over Voronoi cells.
 
-Inner products turn into distances when every vector gets one more component
-that lifts it to the longest vector's length. A fixed number of pivots cuts the
-space into cells. From each cell's summary (its extreme distances, and the few
-smallest) follows how far the best matches of a group of queries can lie, and
-so which vectors of other cells that group needs; only those are copied to it.
+A fixed number of pivots cuts the space into cells, and queries are grouped by the
+same cells. Each query is first answered from its own cell. A vector's product with a
+query is at most the pivot's product plus the query's length times the vector's distance
+from the pivot; so from the scores found and each cell's pivot follows how far from it a
+vector must lie to matter to a group. Only such vectors are copied to the group.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ PIVOTS = 16
 #: Vectors and queries that meet in one task at a time.
 BLOCK_ROWS = 8192
 BLOCK_QUERIES = 1024
-#: Allowance for rounding in distances, relative to the longest vector.
+#: Allowance for rounding in distances, relative to the largest component of a pivot.
 SLACK = 1e-6
 
 
@@ -41,43 +41,34 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return flat.reshape(len(column), -1)
 
 
-def _lifted(vectors: np.ndarray, square: float) -> np.ndarray:
-    last = np.sqrt(np.maximum(0.0, square - (vectors ** 2).sum(1)))
-    return np.hstack([vectors, last[:, None]])
-
-
-def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    square = (a ** 2).sum(1)[:, None] + (b ** 2).sum(1) - 2 * a @ b.T
-    return np.sqrt(np.maximum(0.0, square))
-
-
-def _cells(pivots: np.ndarray, square: float, lift: bool):
+def _cells(pivots: np.ndarray):
+    """Add the nearest pivot of each vector, and how far it is."""
     def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         vectors = _matrix(batch.column("vector"))
-        full = _lifted(vectors, square if lift else 0.0)
-        far = _distances(full, pivots)
-        cell = far.argmin(1)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("vec_id"), batch.column("vector"), pa.array(cell.astype(np.int32)),
-             pa.array(far[np.arange(len(cell)), cell])], ["vec_id", "vector", "cell", "far"])
+        square = (vectors ** 2).sum(1)[:, None] + (pivots ** 2).sum(1) - 2 * vectors @ pivots.T
+        cell = square.argmin(1)
+        far = np.sqrt(np.maximum(0.0, square[np.arange(len(cell)), cell]))
+        yield pa.RecordBatch.from_arrays([batch.column("vec_id"), batch.column("vector"), pa.array(cell.astype(np.int32)),
+                                          pa.array(far)], ["vec_id", "vector", "cell", "far"])
 
     return work
 
 
-def needed_from(pivots: np.ndarray, reach: np.ndarray, nearest: list[list[float]], k: int, slack: float) -> np.ndarray:
-    """For query group i and cell j, the least distance from pivot j at which a vector can matter to the group.
+def _needs(pivots: np.ndarray):
+    """For each query group and cell, the least distance from the pivot at which a vector can reach a query's limit."""
+    def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        queries = _matrix(batch.column("vector"))
+        length = np.maximum(np.sqrt((queries ** 2).sum(1)), 1e-300)[:, None]
+        limit = batch.column("limit").to_numpy(zero_copy_only=False).astype(float)[:, None]  # null: no limit
+        least = np.where(np.isnan(limit), -np.inf, (limit - queries @ pivots.T) / length)
+        groups, at = np.unique(batch.column("cell").to_numpy(), return_inverse=True)
+        lowest = np.full((len(groups), len(pivots)), np.inf)
+        np.minimum.at(lowest, at, least)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(groups, len(pivots))), pa.array(np.tile(np.arange(len(pivots), dtype=np.int32), len(groups))),
+             pa.array(lowest.ravel())], ["grp", "cell", "least"])
 
-    ``reach`` is the largest distance of a query of the group from its pivot
-    (-1: no queries), ``nearest`` the smallest pivot distances in each cell.
-    """
-    between = _distances(pivots, pivots)
-    out = np.full(between.shape, np.inf)
-    for i in np.flatnonzero(reach >= 0):
-        bounds = np.sort(np.concatenate([[between[i, j] + x for x in near] for j, near in enumerate(nearest)] or [[]]))
-        # One more than k, as a query may be its own nearest vector.
-        limit = bounds[k] + reach[i] if len(bounds) > k else np.inf
-        out[i] = between[i] - reach[i] - limit - slack
-    return out
+    return work
 
 
 def _solve(k: int):
@@ -98,7 +89,24 @@ def _solve(k: int):
     return run
 
 
-def top_matches(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+def _met(asked: DataFrame, sent: DataFrame, k: int, blocks: int, parts: int) -> DataFrame:
+    """The ``k`` best of the vectors ``sent`` to a group for each of its queries, from each block of vectors."""
+    block, part = (F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int") for n in (blocks, parts))
+    every_block, every_part = (F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (blocks, parts))
+    keys = ["grp", "block", "part"]
+    left = asked.select("vec_id", "vector", F.col("cell").alias("grp"), every_block.alias("block"), part.alias("part"))
+    right = sent.select("vec_id", "vector", "grp", block.alias("block"), every_part.alias("part"))
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(
+        _solve(k), "query_id long, vec_id long, score long")
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+
+
+def top_matches(queries: DataFrame, vectors: DataFrame, k: int, block_rows: int = BLOCK_ROWS,
+                block_queries: int = BLOCK_QUERIES) -> DataFrame:
     """The ``k`` vectors with the highest inner product for each query, the query's own vec_id left out.
 
     Both tables have vec_id and an integer ``vector`` of one common length;
@@ -107,44 +115,25 @@ def top_matches(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     once; repeated vectors each count.
     """
     spark = vectors.sparkSession
-    square = vectors.select(F.max(F.aggregate("vector", F.lit(0).cast("long"), lambda a, x: a + x * x))).first()[0]
-    if square is None:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     chosen = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).select("vector").collect()
-    pivots = _lifted(np.array([r["vector"] for r in chosen], np.float64), float(square))
+    if not chosen:
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    pivots = np.array([r["vector"] for r in chosen], np.float64)
     schema = "vec_id long, vector array<long>, cell int, far double"
-    data = stored(map_batches(vectors.select("vec_id", "vector"), _cells(pivots, square, True), schema), "cells")
-    asked = stored(map_batches(queries.select("vec_id", "vector").dropDuplicates(["vec_id"]),
-                               _cells(pivots, square, False), schema), "query-cells")
-
-    # Summaries: a few numbers for each of the PIVOTS cells.
-    reach = np.full(len(pivots), -1.0)
-    for row in asked.groupBy("cell").agg(F.max("far").alias("far")).collect():
-        reach[row["cell"]] = row["far"]
-    nearest: list[list[float]] = [[] for _ in pivots]
-    by_cell = Window.partitionBy("cell").orderBy("far")
-    for row in (data.select("cell", "far").withColumn("i", F.row_number().over(by_cell)).filter(F.col("i") <= k + 1)
-                .select("cell", "far").collect()):
-        nearest[row["cell"]].append(row["far"])
-    least = needed_from(pivots, reach, nearest, k, SLACK * float(square) ** 0.5)
-    copies = spark.createDataFrame(
-        [(j, i, float(least[i, j])) for i in np.flatnonzero(reach >= 0).tolist() for j in range(len(pivots))],
-        "cell int, grp int, least double")
-
-    counts = data.count(), asked.count()
-    n_blocks, n_parts = (max(1, -(-n // size)) for n, size in zip(counts, (BLOCK_ROWS, BLOCK_QUERIES), strict=True))
-    parts, blocks = F.sequence(F.lit(0), F.lit(n_parts - 1)), F.sequence(F.lit(0), F.lit(n_blocks - 1))
-    sent = (data.join(F.broadcast(copies), "cell").filter(F.col("far") >= F.col("least"))
-            .select("vec_id", "vector", "grp", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int").alias("block"),
-                    F.explode(parts).alias("part")))
-    wanted = asked.select("vec_id", "vector", F.col("cell").alias("grp"), F.explode(blocks).alias("block"),
-                          F.pmod(F.xxhash64("vec_id"), F.lit(n_parts)).cast("int").alias("part"))
-    keys = ["grp", "block", "part"]
-    found = wanted.groupBy(*keys).cogroup(sent.groupBy(*keys)).applyInArrow(
-        _solve(k), "query_id long, vec_id long, score long")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    data = stored(map_batches(vectors.select("vec_id", "vector"), _cells(pivots), schema), "cells")
+    asked = stored(map_batches(queries.select("vec_id", "vector").dropDuplicates(["vec_id"]), _cells(pivots), schema),
+                   "query-cells")
+    blocks, parts = (max(1, -(-t.count() // size)) for t, size in ((data, block_rows), (asked, block_queries)))
+    near = stored(_best(_met(asked, data.withColumn("grp", F.col("cell")), k, blocks, parts), k), "own-cell-matches")
+
+    limits = near.filter(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("limit"))
+    least = (map_batches(asked.join(limits, "vec_id", "left").select("vector", "cell", "limit"), _needs(pivots),
+                         "grp int, cell int, least double")
+             .groupBy("grp", "cell").agg((F.min("least") - SLACK * float(np.abs(pivots).max())).alias("least")))
+    # One row for each group and cell, PIVOTS squared at most.
+    sent = (data.join(F.broadcast(least.filter("grp != cell")), "cell").filter(F.col("far") >= F.col("least")))
+    found = near.drop("rank").union(_met(asked, sent, k, blocks, parts))
+    return _best(found, k).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,10 +20,11 @@ def test_turns_and_loss_text_survive(spark):
         (1, 1, 3, "assistant", None), (1, 1, 4, "assistant", "|> \n<|assistant|>"), (1, 1, 5, "system", ""),
         (1, 2, None, "assistant", "late"), (1, 2, 7, "user", "é😀<<|"), (1, 2, 7, "user", "é😀<<|"),
         (1, 3, 0, None, "\\<\\\\|$1"), (1, None, 0, "assistant", "x" * 50_000), (1, 4, 1, "a|>b", "odd role"),
+        (1, 5, 0, "end", "a"), (1, 5, 1, "next", "b"), (1, 5, 2, "\\end", "c"), (1, 5, 3, "ends", "d"), (1, 5, 4, "end", "e"),
     ]
     out = {r["conv_id"]: r for r in chat.read_back(
         chat.format_conversations(spark.createDataFrame(rows, SCHEMA))).collect()}
-    assert set(out) == {1, 2, 3, 4, None}
+    assert set(out) == {1, 2, 3, 4, 5, None}
     for conv, row in out.items():
         turns = sorted((r for r in rows if r[1] == conv), key=lambda r: (r[2] is None, r[2] or 0, r[3] or "", r[4] or ""))
         turns = [(r[3] or "", r[4] or "") for r in turns]

@@ -27,6 +27,20 @@ def test_equals_brute_force(spark):
     assert sorted(tuple(r) for r in found.collect()) == brute(exact, [i for i in exact if i % 10 == 0], 5)
 
 
+def test_clustered_vectors_in_several_blocks_need_few_copies(spark, monkeypatch):
+    # Made-up vectors around twelve far centres, so that a query's matches lie in its own cell.
+    random = np.random.default_rng(8)
+    centres = random.normal(size=(12, 8)) * 20
+    rows = [(i, (centres[i % 12] + random.normal(size=8) * 0.1).tolist()) for i in range(600)]
+    vectors = nearest.integer_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    copies, met = [], nearest._met
+    monkeypatch.setattr(nearest, "_met", lambda asked, sent, *sizes: (copies.append(sent.count()), met(asked, sent, *sizes))[1])
+    found = nearest.top_matches(vectors.filter("vec_id % 10 = 0"), vectors, 5, block_rows=100, block_queries=20)
+    exact = {i: np.floor(np.array(v) * 256).astype(int) for i, v in rows}
+    assert sorted(tuple(r) for r in found.collect()) == brute(exact, [i for i in exact if i % 10 == 0], 5)
+    assert copies[1] < 2 * len(rows)
+
+
 def test_few_and_no_vectors(spark):
     schema = "vec_id long, embedding array<float>"
     few = nearest.integer_vectors(spark.createDataFrame([(0, [1.0]), (50, [2.0])], schema))
