@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import map_batches, read_table, stored
+from quarry.llm.tables import free_prefix, map_batches, read_table, stored
 from quarry.llm.words import mix
 
 WEIGHTS = (5, 2, 1)
@@ -62,25 +62,42 @@ def share_out(sizes: list[int], weights: tuple[int, ...] = WEIGHTS, total_share:
     return targets
 
 
-def draw_slots(slots: list[int], per_shard: int, seed: int) -> pd.DataFrame:
-    """How many slots each source fills in each output shard, and the number of its first slot there.
+def _drawn(left: np.ndarray, size: int, random: np.random.Generator) -> np.ndarray:
+    """A multinomial draw of ``size`` slots by what the sources have left, none giving more than that."""
+    drawn = np.minimum(random.multinomial(size, left / left.sum()), left)
+    while short := size - int(drawn.sum()):
+        rest = left - drawn
+        drawn += np.minimum(random.multinomial(short, rest / rest.sum()), rest)
+    return drawn
 
-    Each shard is one multinomial draw by what the sources have still to
-    place, so all slots of every source are placed in the end.
+
+def draw_shard(shard: int, slots: np.ndarray, per_shard: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first slot of each source in an output shard, and how many slots it fills there.
+
+    All shards are halved again and again, each half getting a multinomial draw
+    of the slots, until the shard is alone. So shards can be drawn one by one in
+    different tasks, and together they place every slot once.
     """
-    random = np.random.default_rng(seed)
-    left = np.array(slots, np.int64)
-    rows, shard = [], 0
-    while left.sum():
-        size = min(per_shard, int(left.sum()))
-        drawn = np.minimum(random.multinomial(size, left / left.sum()), left)
-        while short := size - int(drawn.sum()):  # a draw may exceed what a source has left
-            rest = left - drawn
-            drawn += np.minimum(random.multinomial(short, rest / rest.sum()), rest)
-        first = np.array(slots) - left
-        rows += [(shard, i, int(first[i]), int(n)) for i, n in enumerate(drawn) if n]
-        left, shard = left - drawn, shard + 1
-    return pd.DataFrame(rows, columns=["shard", "source_no", "first_slot", "n_slots"]).astype("int64")
+    first, left = np.zeros(len(slots), np.int64), np.asarray(slots, np.int64)
+    start, end = 0, -(-int(left.sum()) // per_shard)
+    while end - start > 1:
+        middle = (start + end) // 2
+        lower = _drawn(left, (middle - start) * per_shard, np.random.default_rng((seed, start, end)))
+        if shard < middle:
+            left, end = lower, middle
+        else:
+            first, left, start = first + lower, left - lower, middle
+    return first, left
+
+
+def _draw(slots: list[int], per_shard: int, seed: int):
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for shard in frame["id"].tolist():
+                first, n = draw_shard(shard, np.array(slots), per_shard, seed)
+                yield pd.DataFrame({"shard": shard, "source_no": np.arange(len(n)), "first_slot": first, "n_slots": n})[n > 0]
+
+    return run
 
 
 def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
@@ -175,8 +192,9 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, total_share
         [(i, r["source"], r["size"], t, int(t)) for i, (r, t) in enumerate(zip(sources, targets, strict=True))],
         f"source_no long, name {docs.schema['source'].dataType.simpleString()}, source_size long, target double, "
         "target_words long")
-    drawn = draw_slots([_slots_needed(s, int(t)) for s, t in zip(sizes, targets, strict=True)], shard_slots, seed)
-    slots = (spark.createDataFrame(drawn, "shard long, source_no long, first_slot long, n_slots long")
+    needed = [_slots_needed(s, int(t)) for s, t in zip(sizes, targets, strict=True)]
+    slots = (spark.range(-(-sum(needed) // shard_slots))
+             .mapInPandas(_draw(needed, shard_slots, seed), "shard long, source_no long, first_slot long, n_slots long")
              .withColumn("slot", F.explode(F.sequence("first_slot", F.col("first_slot") + F.col("n_slots") - 1)))
              .join(F.broadcast(table.drop("name", "target")), "source_no")
              .mapInPandas(_place_slots(seed), "shard long, source_no long, slot long, pass long, block long, words long"))
@@ -194,22 +212,19 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, total_share
 
 
 def _cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Replace each text by the words that a pass takes, with the space after them."""
+    """Replace each text by the words that a pass takes, with the space after them; the last two columns say which."""
     word = re.compile(WORD).finditer
     at = batch.schema.names.index("text")
     texts = []
-    for text, size, runs in zip(batch.column(at).to_pylist(), batch.column("taken_size").to_pylist(),
-                                batch.column("taken_runs").to_pylist(), strict=True):
+    for text, size, runs in zip(*(batch.column(i).to_pylist() for i in (at, -2, -1)), strict=True):
         runs = sorted((r["from_word"], r["taken"]) for r in runs)
         if sum(n for _, n in runs) < size:
             starts = [m.start() for m in word(text)] + [len(text)]
             starts[0] = 0
             text = "".join(text[starts[a]:starts[a + n]] for a, n in runs)
         texts.append(text)
-    columns = [pa.array(texts) if i == at else c for i, c in enumerate(batch.columns)]
-    names = batch.schema.names
-    keep = [i for i, n in enumerate(names) if n not in ("taken_size", "taken_runs")]
-    yield pa.RecordBatch.from_arrays([columns[i] for i in keep], [names[i] for i in keep])
+    columns = [pa.array(texts) if i == at else c for i, c in enumerate(batch.columns[:-2])]
+    yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-2])
 
 
 def mixed_documents(docs: DataFrame, **how) -> DataFrame:
@@ -219,23 +234,25 @@ def mixed_documents(docs: DataFrame, **how) -> DataFrame:
     the whole text unless a block at its edge was left out. ``how`` is passed on
     to :func:`mix_sources`. A column ``n_chars`` is counted again.
     """
+    own = free_prefix(docs, "taken")
     taken = (mix_sources(docs, **how).filter(F.col("taken") > 0)
-             .groupBy(F.col("doc_id").alias("taken_id"), F.col("source").alias("taken_source"),
-                      F.col("copy").alias("taken_copy"), F.col("size").alias("taken_size"), "pass")
-             .agg(F.collect_list(F.struct("from_word", "taken")).alias("taken_runs")).drop("pass"))
+             .groupBy(F.col("doc_id").alias(f"{own}_id"), F.col("source").alias(f"{own}_source"),
+                      F.col("copy").alias(f"{own}_copy"), F.col("size").alias(f"{own}_size"), "pass")
+             .agg(F.collect_list(F.struct("from_word", "taken")).alias(f"{own}_runs")).drop("pass"))
     copies = Window.partitionBy("source", "doc_id").orderBy(word_count())
-    numbered = docs.withColumn("taken_row", F.row_number().over(copies))
+    numbered = docs.withColumn(f"{own}_row", F.row_number().over(copies))
     joined = numbered.join(
-        taken, F.col("doc_id").eqNullSafe(F.col("taken_id")) & F.col("source").eqNullSafe(F.col("taken_source"))
-        & (F.col("taken_row") == F.col("taken_copy")))
-    out = map_batches(joined.select(*docs.columns, "taken_size", "taken_runs"), _cut, docs.schema)
+        taken, F.col("doc_id").eqNullSafe(F.col(f"{own}_id")) & F.col("source").eqNullSafe(F.col(f"{own}_source"))
+        & (F.col(f"{own}_row") == F.col(f"{own}_copy")))
+    out = map_batches(joined.select(*docs.columns, f"{own}_size", f"{own}_runs"), _cut, docs.schema)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out
 
 
 def mixed_sizes(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words the mix takes of every document of the ``documents`` table."""
+    """How many words the mix takes of every document of the ``documents`` table, and the output shards they go to."""
     keys = ["doc_id", "copy", "source", "start", "size", "source_size", "target"]
     return (mix_sources(read_table(spark, folder, "documents")).groupBy(*keys)
-            .agg(F.sum("taken").alias("taken")).select("doc_id", "source", "size", "source_size", "target", "taken"))
+            .agg(F.sum("taken").alias("taken"), F.array_sort(F.collect_set("shard")).alias("shards"))
+            .select("doc_id", "source", "size", "source_size", "target", "taken", "shards"))

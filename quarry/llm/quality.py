@@ -4,8 +4,8 @@ Two rules reject a document. The base rule looks at the document alone: too
 few words, or too many words inside repeated passages. The second compares
 documents of the same language and source: their transformed statistics get a
 robust centre and covariance (minimum covariance determinant), and a document
-far from the centre by Mahalanobis distance goes. Groups too small for that lean
-on their language, and small languages on the whole table.
+far from the centre by Mahalanobis distance goes. Every group leans a little on its
+language, and every language on the whole table; the fewer documents, the more.
 """
 
 from __future__ import annotations
@@ -35,10 +35,8 @@ FEATURES = list(LEAST_SPREAD)
 #: Share of a group's documents that fit its centre and covariance.
 CORE = 0.75
 STEPS = 3
-#: Groups below this size are too small for a covariance of their own, and take that of a wider group.
-MIN_GROUP = 50
-#: The wider group's centre counts as so many documents in the centre of a small group.
-PRIOR_DOCUMENTS = 5
+#: A wider group's centre and covariance count as so many documents in those of each group.
+PRIOR_CENTRE, PRIOR_COVARIANCE = 5, 50
 #: Stands for the group of all documents.
 WHOLE = 0
 #: Squared distance that one clean document in millions exceeds.
@@ -167,31 +165,47 @@ def robust_shapes(stats: DataFrame, medians: DataFrame) -> DataFrame:
     return stored(shapes, "quality-shapes")
 
 
+def _blend(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Centre and covariance of each group between its own and those of the wider group, by number of documents."""
+    d = len(FEATURES)
+    for frame in frames:
+        if not len(frame):
+            continue
+        own = frame["centre"].notna().to_numpy()
+        n = np.where(own, frame["n"].fillna(0), 0).astype(float)
+
+        def values(name: str, frame: pd.DataFrame = frame, own: np.ndarray = own) -> np.ndarray:
+            return np.stack(frame[name].where(own, frame[f"wide_{name}"]))
+
+        share = (n / (n + PRIOR_CENTRE))[:, None]
+        centre = share * values("centre") + (1 - share) * np.stack(frame["wide_centre"])
+        share = (n / (n + PRIOR_COVARIANCE))[:, None, None]
+        spread, wide = (np.linalg.inv(x.reshape(-1, d, d)) for x in (values("inverse"), np.stack(frame["wide_inverse"])))
+        inverse = np.linalg.inv(share * spread + (1 - share) * wide)
+        yield pd.DataFrame({"grp": frame["grp"], "centre": list(centre), "inverse": list(inverse.reshape(-1, d * d))})
+
+
 def _leaning(groups: DataFrame, known: DataFrame, wider: DataFrame) -> DataFrame:
-    """(grp, centre, inverse) of all ``groups`` (grp, wider): their own, or leaning on the wider group's."""
+    """(grp, centre, inverse) of all ``groups`` (grp, wider), each leaning on the wider group's."""
     above = wider.select(F.col("grp").alias("wider"), F.col("centre").alias("wide_centre"),
                          F.col("inverse").alias("wide_inverse"))
-    pulled = F.zip_with("middle", "wide_centre", lambda own, wide: (
-        (F.col("n") * own + F.lit(PRIOR_DOCUMENTS) * wide) / (F.col("n") + F.lit(PRIOR_DOCUMENTS))))
-    return groups.join(above, "wider").join(known, "grp", "left").select(
-        "grp", F.coalesce("centre", pulled, "wide_centre").alias("centre"),
-        F.coalesce("inverse", "wide_inverse").alias("inverse"))
+    return (groups.join(above, "wider").join(known, "grp", "left")
+            .select("grp", "n", "centre", "inverse", "wide_centre", "wide_inverse").mapInPandas(_blend, _SHAPE))
 
 
 def group_shapes(stats: DataFrame) -> DataFrame:
     """Centre and inverse covariance for every group of ``stats``, however small: (grp, centre, inverse).
 
-    Estimates come from documents that pass the base rule. A group of fewer than
-    ``MIN_GROUP`` has its language's covariance, and a centre between its own
-    median and its language's centre; a small language leans on the whole table.
+    Estimates come from documents that pass the base rule. Each group's are drawn
+    towards its language's, and a language's towards those of the whole table.
     """
     passed = stats.filter(~F.col("base_failed")).select(
         F.explode(F.array("grp", "language", F.lit(WHOLE).cast("long"))).alias("grp"), *FEATURES)
     medians = stored(passed.groupBy("grp").agg(
         F.count(F.lit(1)).alias("n"), F.array(*(F.percentile_approx(f, 0.5) for f in FEATURES)).alias("middle")),
         "quality-medians")
-    shapes = robust_shapes(passed, medians.filter((F.col("n") >= MIN_GROUP) | (F.col("grp") == WHOLE)))
-    known = medians.join(shapes, "grp", "left")
+    shapes = robust_shapes(passed, medians)
+    known = medians.select("grp", "n").join(shapes, "grp")
     groups = stored(stats.select("grp", F.col("language").alias("wider")).distinct(), "quality-groups")
     languages = groups.select(F.col("wider").alias("grp"), F.lit(WHOLE).cast("long").alias("wider")).distinct()
     languages = _leaning(languages, known, shapes.filter(F.col("grp") == WHOLE))

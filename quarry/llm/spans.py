@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import map_batches, read_table, stored
+from quarry.llm.tables import free_prefix, map_batches, read_table, stored
 from quarry.llm.words import Words, chunks, find_words, hash_ranges
 
 #: A run of sentences goes on until it has this many words.
@@ -52,7 +52,14 @@ def _runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         reached = last <= len(start)
         last = np.minimum(last, len(start))
         fits = reached & (stops[last] <= words.first[owner + 1])
-        start, last, owner, at = start[fits], last[fits], owner[fits], np.flatnonzero(fits)
+        at = np.flatnonzero(fits)
+        # A long sentence also makes a run with the next one, which may be too short for a run of its own.
+        more = fits & (last == np.arange(len(start)) + 1) & (last < len(start))
+        more = np.flatnonzero(more & (stops[np.minimum(last + 1, len(start))] <= words.first[owner + 1]))
+        at, last = np.concatenate([at, more]), np.concatenate([last[at], last[more] + 1])
+        order = np.lexsort((last, at))
+        at, last = at[order], last[order]
+        start, owner = start[at], owner[at]
         hashes = hash_ranges(words.hashes(), start, stops[last])
         first_of_text = np.searchsorted(stops, words.first[:-1])
         yield pa.RecordBatch.from_arrays(
@@ -62,9 +69,9 @@ def _runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def _cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Drop the listed sentences from each text, with the white space behind them."""
+    """Drop the sentences that the last column lists from each text, with the white space behind them."""
     names = batch.schema.names
-    text_at, runs_at = names.index("text"), names.index("repeated_runs")
+    text_at, runs_at = names.index("text"), len(names) - 1
     texts, removed = [], []
     for i, runs in enumerate(batch.column(runs_at)):
         text = batch.column(text_at).slice(i, 1)
@@ -86,7 +93,7 @@ def _cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         removed.append(int(gone.sum()))
     columns = [pa.array(texts, pa.string()) if i == text_at else c for i, c in enumerate(batch.columns) if i != runs_at]
     yield pa.RecordBatch.from_arrays([*columns, pa.array(removed, pa.int64())],
-                                     [c for c in names if c != "repeated_runs"] + ["removed_sentences"])
+                                     [*names[:-1], "removed_sentences"])
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -100,6 +107,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.drop("removed_sentences")
+    own = free_prefix(docs, "repeated")
     runs = map_batches(docs.select("doc_id", "text"), _runs, f"run long, doc_id {kind}, sentence int, n int")
     runs = stored(runs, "sentence-runs")
     place = F.struct("doc_id", "sentence")
@@ -108,8 +116,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     # Read from storage, they meet the runs in a join of its own, where Spark can split a very common run.
     firsts = stored(firsts, "repeated-runs")
     gone = (runs.join(firsts, F.col("run") == F.col("repeated")).filter(~place.eqNullSafe(F.col("kept_at")))
-            .groupBy(F.col("doc_id").alias("cut_id")).agg(F.collect_set(F.struct("sentence", "n")).alias("repeated_runs")))
-    joined = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("cut_id")), "left").drop("cut_id")
+            .groupBy(F.col("doc_id").alias(f"{own}_id")).agg(F.collect_set(F.struct("sentence", "n")).alias(f"{own}_runs")))
+    joined = docs.join(gone, F.col("doc_id").eqNullSafe(F.col(f"{own}_id")), "left").drop(f"{own}_id")
     out = map_batches(joined, _cut, docs.schema.add("removed_sentences", "long"))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

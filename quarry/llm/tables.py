@@ -34,3 +34,10 @@ def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch],
                 yield from work(batch)
 
     return df.mapInArrow(run, schema)
+
+
+def free_prefix(df: DataFrame, prefix: str) -> str:
+    """``prefix``, with as many underscores behind it as it takes to begin no column of ``df``."""
+    while any(c.lower().startswith(prefix) for c in df.columns):
+        prefix += "_"
+    return prefix

@@ -41,6 +41,23 @@ def test_mixed_texts_hold_the_words_taken(spark):
     assert max(words.count(w) for w in set(words[:200])) <= 2
 
 
+def test_shards_place_every_slot_once():
+    slots, per_shard = np.array([1000, 37, 0, 411, 5]), 64
+    shards = [mixing.draw_shard(i, slots, per_shard, 7) for i in range(-(-int(slots.sum()) // per_shard))]
+    assert [int(n.sum()) for _, n in shards] == [64] * 22 + [45]
+    reached = np.zeros(5, int)
+    for first, n in shards:
+        assert (first == reached).all()
+        reached += n
+    assert (reached == slots).all()
+    assert len({tuple(n) for _, n in shards}) > 15  # each shard has a draw of its own
+
+
+def test_clashing_names(spark):
+    table = docs(spark).withColumnsRenamed({"block": "taken_id"}).withColumn("taken_row", F.lit("mine"))
+    assert {r["taken_row"] for r in mixing.mixed_documents(table).collect()} == {"mine"}
+
+
 def test_shares_and_permutations():
     assert mixing.share_out([100, 100, 100]) == [200.0, 500 / 3 * 1.0, 250 / 3]
     assert mixing.share_out([0, 0]) == [0.0, 0.0] and mixing.share_out([]) == []

@@ -26,6 +26,15 @@ def test_only_later_copies_go(spark):
     assert got == want
 
 
+def test_short_sentence_behind_a_long_one_goes_too(spark):
+    passage = f"{sentence('long', 60)} {sentence('tail', 40)}"
+    rows = [(1, f"{passage} {sentence('a')}", 1, 2), (2, f"{passage} {sentence('b')}", 1, 2), (3, sentence("long", 60), 1, 2)]
+    out = spans.remove_repeated_passages(  # with names that the operator might use itself
+        spark.createDataFrame(rows, "doc_id long, text string, repeated_id int, repeated_runs int"))
+    assert sorted(tuple(r) for r in out.collect()) == [
+        (*rows[0], 0), (2, sentence("b"), 1, 2, 2), (3, "", 1, 2, 1)]
+
+
 def test_repeat_within_one_document_and_repeated_rows(spark):
     passage = " ".join(sentence(t) for t in "xyz")
     rows = [(1, f"{passage} {passage}"), (2, f"{sentence('k')} {sentence('l')} {sentence('m')}")] + [
