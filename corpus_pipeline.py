@@ -26,7 +26,7 @@ from quarry.llm.tables import read_table, stored
 def _keep(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents whose verdict is to stay; rows of one doc_id have one verdict."""
     stay = verdicts.filter("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(stay, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    return docs.join(stay, docs["doc_id"].eqNullSafe(stay["kept_id"]), "left_semi")
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -96,7 +96,7 @@ def clean_geo(lines: DataFrame, col: str = "line", order_col: str = "line_no",
     kept, rejected = reject_uneven_rows(lines, col, order_col)
     parts = F.split(F.col(col), "\t", -1)
     trimmed = [java_trim(F.get(parts, i)) for i, _ in GEO_FIELDS]
-    nulls = sum((t == "NULL").cast("int") for t in trimmed)
+    nulls = sum(F.coalesce((t == "NULL").cast("int"), F.lit(0)) for t in trimmed)  # a narrow dump lacks some fields
     geo = (kept.filter(nulls != drop_nulls)
            .select(order_col, *[null_text(t).alias(name) for t, (_, name) in zip(trimmed, GEO_FIELDS)]))
     return geo, rejected
