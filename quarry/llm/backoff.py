@@ -30,10 +30,10 @@ ADDED = 0.1
 DISCOUNT = 0.75
 
 _START, _END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
-#: An arc's key holds this many bits of its word, below those of its state.
-_WORD_BITS = np.uint64(34)
+#: An arc's key holds this many bits of its word's hash, below the number of its state in the block or shard.
+_WORD_BITS = np.uint64(38)
 _WORDS, _ARCS, _TOTALS = 0, 1, 2
-_MESSAGE = "kind int, shard int, block int, keys binary, counts binary"
+_MESSAGE = "kind int, shard int, block int, states binary, keys binary, counts binary"
 _ANSWER = "kind int, shard int, block int, first binary, second binary, tokens long, words long"
 
 
@@ -73,46 +73,65 @@ def _tokens(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tokens, before, bounds
 
 
-def _arcs(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return (before >> _WORD_BITS << _WORD_BITS) | (mix(tokens) >> (np.uint64(64) - _WORD_BITS))
+def _arcs(before: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of all states, and each step's arc: the number of its state, then its word."""
+    states, number = np.unique(before, return_inverse=True)
+    return states, (number.astype(np.uint64) << _WORD_BITS) | (mix(tokens) >> (np.uint64(64) - _WORD_BITS))
 
 
-def _cuts(keys: np.ndarray, shards: int) -> np.ndarray:
-    """Where sorted keys pass from one shard to the next; a state's arcs stay together."""
-    state_bits = np.uint64(64) - _WORD_BITS
-    shard = ((keys >> _WORD_BITS) * np.uint64(shards)) >> state_bits
+def _cuts(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """Where sorted hashes pass from one shard to the next."""
+    shard = ((hashes >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
     return np.searchsorted(shard, np.arange(shards + 1, dtype=np.uint64))
 
 
+def _steps(keys: np.ndarray) -> bytes:
+    return pack(np.diff(keys, prepend=np.uint64(0)))
+
+
 def _ask(shards: int):
-    """A block's distinct words and arcs, with their counts in its training texts."""
+    """A block's distinct words and arcs, with their counts in its training texts; a state's arcs stay together."""
     def run(group: pa.Table) -> pa.Table:
         tokens, before, bounds = _tokens(group)
         learn = np.repeat(~group.column("held_out").to_numpy(), np.diff(bounds))
+        states, arcs = _arcs(before, tokens)
         rows = []
-        for kind, keys in ((_WORDS, tokens), (_ARCS, _arcs(before, tokens))):
+        for kind, keys in ((_WORDS, tokens), (_ARCS, arcs)):
             unique, at = np.unique(keys, return_inverse=True)
             counts = np.bincount(at[learn], minlength=len(unique)).astype(np.uint32)
-            steps = np.diff(unique, prepend=np.uint64(0))
-            cuts = _cuts(unique, shards)
+            of_states = _cuts(states, shards)
+            cuts = _cuts(unique, shards) if kind == _WORDS else np.searchsorted(unique >> _WORD_BITS, of_states)
             for shard in np.flatnonzero(np.diff(cuts)).tolist():
                 a, b = cuts[shard], cuts[shard + 1]
-                part = steps[a:b].copy()
-                part[0] = unique[a]
-                rows.append((kind, shard, pack(part), pack(counts[a:b])))
-        kinds, numbers, keys, counts = zip(*rows, strict=True)
+                if kind == _WORDS:
+                    rows.append((kind, shard, None, _steps(unique[a:b]), pack(counts[a:b])))
+                    continue
+                c, d = of_states[shard], of_states[shard + 1]
+                rows.append((kind, shard, _steps(states[c:d]), _steps(unique[a:b] - (np.uint64(c) << _WORD_BITS)),
+                             pack(counts[a:b])))
+        kinds, numbers, known, keys, counts = zip(*rows, strict=True)
         block = group.column("block")[0].as_py()
-        return pa.table([pa.array(kinds, pa.int32()), pa.array(numbers, pa.int32()),
-                         pa.array([block] * len(rows), pa.int32()), pa.array(keys), pa.array(counts)],
-                        ["kind", "shard", "block", "keys", "counts"])
+        return pa.table([pa.array(kinds, pa.int32()), pa.array(numbers, pa.int32()), pa.array([block] * len(rows), pa.int32()),
+                         pa.array(known, pa.binary()), pa.array(keys), pa.array(counts)],
+                        ["kind", "shard", "block", "states", "keys", "counts"])
 
     return run
 
 
+def _read_steps(data: pa.Scalar) -> np.ndarray:
+    return np.cumsum(unpack(data.as_py(), np.uint64), dtype=np.uint64)
+
+
 def _answer(group: pa.Table) -> pa.Table:
     """Add up the counts of one shard and answer each block, in the order of its keys."""
     kind, shard = group.column("kind")[0].as_py(), group.column("shard")[0].as_py()
-    asked = [np.cumsum(unpack(k.as_py(), np.uint64), dtype=np.uint64) for k in group.column("keys")]
+    asked = list(map(_read_steps, group.column("keys")))
+    if kind == _ARCS:  # number the states of all blocks together
+        states = list(map(_read_steps, group.column("states")))
+        every = np.unique(np.concatenate(states))
+        below = (np.uint64(1) << _WORD_BITS) - np.uint64(1)
+        asked = [(np.searchsorted(every, own)[keys >> _WORD_BITS].astype(np.uint64) << _WORD_BITS) | (keys & below)
+                 for own, keys in zip(states, asked, strict=True)]
     counts = np.concatenate([unpack(c.as_py(), np.uint32) for c in group.column("counts")])
     unique, at = np.unique(np.concatenate(asked), return_inverse=True)
     total = np.bincount(at, weights=counts, minlength=len(unique))
@@ -150,7 +169,7 @@ def _score(train_tokens: int, train_words: int):
         at = np.unique(tokens, return_inverse=True)[1]
         count = told(_WORDS, "first", np.uint64, at).astype(float)
         plain = (count + ADDED) / (train_tokens + ADDED * (train_words + 1))
-        at = np.unique(_arcs(before, tokens), return_inverse=True)[1]
+        at = np.unique(_arcs(before, tokens)[1], return_inverse=True)[1]
         # An arc's own share, and the failure arc's weight times the plain frequency.
         step = told(_ARCS, "first", np.float32, at) + told(_ARCS, "second", np.float32, at).astype(float) * plain
         first = bounds[:-1]
