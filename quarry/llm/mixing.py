@@ -196,11 +196,11 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, total_share
     slots = (spark.range(-(-sum(needed) // shard_slots))
              .mapInPandas(_draw(needed, shard_slots, seed), "shard long, source_no long, first_slot long, n_slots long")
              .withColumn("slot", F.explode(F.sequence("first_slot", F.col("first_slot") + F.col("n_slots") - 1)))
-             .join(F.broadcast(table.drop("name", "target")), "source_no")
+             .join(table.drop("name", "target"), "source_no")
              .mapInPandas(_place_slots(seed), "shard long, source_no long, slot long, pass long, block long, words long"))
     # A document has a piece in every block that it reaches into.
     first, last = F.expr(f"start div {BLOCK_WORDS}"), F.expr(f"(start + size - 1) div {BLOCK_WORDS}")
-    pieces = (rows.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("name"))).drop("name")
+    pieces = (rows.join(table, F.col("source").eqNullSafe(F.col("name"))).drop("name")
               .withColumn("block", F.explode_outer(F.when(F.col("size") > 0, F.sequence(first, last))))
               .withColumn("from_word", F.greatest(F.lit(0), F.col("block") * BLOCK_WORDS - F.col("start")))
               .withColumn("at", F.greatest(F.lit(0), F.col("start") - F.col("block") * BLOCK_WORDS))
