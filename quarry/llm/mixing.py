@@ -90,16 +90,6 @@ def draw_shard(shard: int, slots: np.ndarray, per_shard: int, seed: int) -> tupl
     return first, left
 
 
-def _draw(slots: list[int], per_shard: int, seed: int):
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for shard in frame["id"].tolist():
-                first, n = draw_shard(shard, np.array(slots), per_shard, seed)
-                yield pd.DataFrame({"shard": shard, "source_no": np.arange(len(n)), "first_slot": first, "n_slots": n})[n > 0]
-
-    return run
-
-
 def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
     """A pseudorandom permutation of ``0 .. size - 1`` for each key, at ``index``.
 
@@ -120,31 +110,35 @@ def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray
     return out.astype(np.int64)
 
 
-def _place_slots(seed: int):
-    """Block, pass and length of every slot, from the source's size and target."""
+def _slots_needed(size: int, target: int) -> int:
+    if not size:
+        return 0
+    passes, rest = divmod(target, size)
+    return passes * math.ceil(size / BLOCK_WORDS) + math.ceil(rest / BLOCK_WORDS)
+
+
+def _filled_slots(sizes: list[int], targets: list[int], per_shard: int, seed: int):
+    """The slots of each output shard: their source's pass and block, and how many words they take."""
+    needed = np.array([_slots_needed(s, t) for s, t in zip(sizes, targets, strict=True)], np.int64)
+
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for f in frames:
-            slot, size, target = (f[c].to_numpy(np.int64) for c in ("slot", "source_size", "target_words"))
+        for shard in (shard for frame in frames for shard in frame["id"].tolist()):
+            first, n = draw_shard(shard, needed, per_shard, seed)
+            source = np.repeat(np.arange(len(n)), n)
+            slot = np.arange(len(source)) + np.repeat(first - np.cumsum(n) + n, n)
+            size, target = (np.array(x, np.int64)[source] for x in (sizes, targets))
             whole = size // BLOCK_WORDS
             blocks = -(-size // BLOCK_WORDS)
             turn, at = slot // blocks, slot % blocks
             inner = at < whole  # the short last block of a source ends each pass
             block = at.copy()
-            key = mix(np.uint64(seed) + (f["source_no"].to_numpy(np.uint64) << np.uint64(20)) + turn.astype(np.uint64))
+            key = mix(np.uint64(seed) + (source.astype(np.uint64) << np.uint64(20)) + turn.astype(np.uint64))
             block[inner] = permuted(at[inner], whole[inner], key[inner])
             before = turn * size + at * BLOCK_WORDS
             words = np.minimum(np.where(inner, BLOCK_WORDS, size - whole * BLOCK_WORDS), target - before)
-            yield pd.DataFrame({"shard": f["shard"], "source_no": f["source_no"], "slot": slot, "pass": turn,
-                                "block": block, "words": words})
-
-    return run
+            yield pd.DataFrame({"shard": shard, "source_no": source, "slot": slot, "pass": turn, "block": block, "words": words})
 
-
-def _slots_needed(size: int, target: int) -> int:
-    if not size:
-        return 0
-    passes, rest = divmod(target, size)
-    return passes * math.ceil(size / BLOCK_WORDS) + math.ceil(rest / BLOCK_WORDS)
+    return run, int(needed.sum())
 
 
 def measured(docs: DataFrame) -> DataFrame:
@@ -192,12 +186,9 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, total_share
         [(i, r["source"], r["size"], t, int(t)) for i, (r, t) in enumerate(zip(sources, targets, strict=True))],
         f"source_no long, name {docs.schema['source'].dataType.simpleString()}, source_size long, target double, "
         "target_words long")
-    needed = [_slots_needed(s, int(t)) for s, t in zip(sizes, targets, strict=True)]
-    slots = (spark.range(-(-sum(needed) // shard_slots))
-             .mapInPandas(_draw(needed, shard_slots, seed), "shard long, source_no long, first_slot long, n_slots long")
-             .withColumn("slot", F.explode(F.sequence("first_slot", F.col("first_slot") + F.col("n_slots") - 1)))
-             .join(F.broadcast(table.drop("name", "target")), "source_no")
-             .mapInPandas(_place_slots(seed), "shard long, source_no long, slot long, pass long, block long, words long"))
+    fill, total = _filled_slots(sizes, [int(t) for t in targets], shard_slots, seed)
+    slots = spark.range(-(-total // shard_slots)).mapInPandas(
+        fill, "shard long, source_no long, slot long, pass long, block long, words long")
     # A document has a piece in every block that it reaches into.
     first, last = F.expr(f"start div {BLOCK_WORDS}"), F.expr(f"(start + size - 1) div {BLOCK_WORDS}")
     pieces = (rows.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("name"))).drop("name")
