@@ -197,7 +197,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, total_share
               .withColumn("at", F.greatest(F.lit(0), F.col("start") - F.col("block") * BLOCK_WORDS))
               .withColumn("n", F.least(F.lit(BLOCK_WORDS) - F.col("at"), F.col("size") - F.col("from_word"))))
     taken = F.greatest(F.lit(0), F.least("n", F.coalesce("words", F.lit(0)) - F.col("at")))
-    return (pieces.join(slots, ["source_no", "block"], "left")
+    # Spark cannot tell how many slots there will be, and would take them for few enough to broadcast.
+    return (pieces.join(slots.hint("merge"), ["source_no", "block"], "left")
             .select("doc_id", "copy", "source", "size", "source_size", "target", "start", "shard", "slot", "pass",
                     "from_word", F.when(F.col("size") > 0, taken).otherwise(0).alias("taken")))
 
