@@ -463,3 +463,11 @@ def test_sort_by_rank_numbers_all_or_keeps_k(spark):
         [(1, "b"), (2, "a"), (3, "c"), (4, "d")]
     assert [(r["position"], r["id"]) for r in graph.sort_by_rank(ranks, k=2).orderBy("position").collect()] == \
         [(1, "b"), (2, "a")]
+
+
+def test_narrow_dump_keeps_rows_without_place_fields(spark):
+    # Made-up dump whose lines end before the place fields, and one with five fields that say NULL.
+    narrow = spark.createDataFrame([(1, "0\t2020\t7\t9"), (2, "1\t2021\tNULL\t10")], "line_no long, line string")
+    kept, _ = ingest.clean_geo(narrow)
+    assert [(r["created_at"], r["user_id"], r["country"]) for r in kept.orderBy("line_no").collect()] == [
+        ("2020", "7", None), ("2021", None, None)]
