@@ -118,10 +118,12 @@ def distances(members: DataFrame, centre: str, member: str = "member", group: st
     all members of these, so pairs of members are never formed.
     """
     spark = members.sparkSession
-    store = BucketedStore(spark, partitions(members), "distances")
+    buckets = partitions(members)
+    store = BucketedStore(spark, buckets, "distances")
     pairs = members.select(F.col(member).alias("member"), F.col(group).alias("group")).distinct()
-    by_member = store.save(pairs, "member", "by_member")
-    by_group = store.save(by_member, "group", "by_group")
+    # Dealt by the same key first, each task writes one bucket instead of a file for every bucket.
+    by_member = store.save(pairs.repartition(buckets, "member"), "member", "by_member")
+    by_group = store.save(by_member.repartition(buckets, "group"), "group", "by_group")
     reached = store.save(by_member.filter(F.col("member") == centre).select("member", F.lit(0).alias("distance")).distinct(),
                          "member", "reached0")
     step = 0
