@@ -8,9 +8,12 @@ resemble a common hub are then compared exactly, whole sets against whole sets.
 
 One hub is any document of the key, the other the one whose minimum hashes are the
 most common. Where many pages hold one template, that is a document of little but
-the template, which pages with much text of their own would turn away. Documents
-that resemble neither hub are not compared under that key; a pair to which this
-happens at all common keys is missed.
+the template, which pages with much text of their own would turn away.
+
+Documents that a hub turns away meet again under the rarest values of their sketches,
+which pages of one template do not share, and get new hubs there until each document
+resembles one. Distances obey the triangle inequality, so a document so close to its hub
+that all its near duplicates resemble that hub as well needs no further one.
 """
 
 from __future__ import annotations
@@ -36,6 +39,8 @@ SKETCH = 64
 #: Documents less similar to a hub than this (by estimate) do not join its group. Two linked
 #: documents differ by 0.25 at most, so both are well above it if either is linked to the hub.
 RELATED = 0.4
+#: Whatever is linked to a document this similar to a hub resembles the hub: 1 - (0.35 + 0.25).
+SETTLED = 0.65
 #: Shingles that one task holds at a time; larger groups are split, and parts compared in pairs.
 GROUP_SHINGLES = 6_000_000
 
@@ -92,43 +97,82 @@ def _square(column: pa.Array) -> np.ndarray:
     return out
 
 
-def _related(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _compare(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     alike = estimated_similarity(_square(batch.column("sketch")), _square(batch.column("hub_sketch")))
-    yield batch.select(["hub", "doc", "n"]).filter(pa.array(alike >= RELATED))
+    yield batch.select(["hub", "doc", "n"]).append_column("alike", pa.array(alike))
+
+
+def _ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers from each ``start`` on, ``size`` of them, one range after another."""
+    return np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
+class _RareValues:
+    """Finds sets that may be linked: those that share one of their rarest values.
+
+    Linked sets have three quarters of the larger one in common. So if each set's
+    values are ordered by how many sets hold them, both have a common one among
+    the first quarter. Pages of one template do not, if that quarter is their own.
+    """
+
+    def __init__(self, flat: np.ndarray, sizes: np.ndarray):
+        spread = np.bincount(flat)
+        rank = np.empty(len(spread), np.int64)
+        rank[np.argsort(spread, kind="stable")] = np.arange(len(spread))
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        ordered = np.sort(owner * len(spread) + rank[flat]) % max(1, len(spread))
+        self.taken = sizes // 4 + 1
+        rare = ordered[_ranges(np.cumsum(sizes) - sizes, self.taken)]
+        self.values, self.first = rare, np.cumsum(self.taken) - self.taken
+        self.owners = np.repeat(np.arange(len(sizes)), self.taken)[np.argsort(rare, kind="stable")]
+        self.held = np.bincount(rare, minlength=len(spread))
+        self.start = np.cumsum(self.held) - self.held
+
+    def candidates(self, i: int, label: np.ndarray) -> np.ndarray:
+        """Sets without a label that share a rare value with set ``i``; those with one are forgotten."""
+        values = self.values[self.first[i]:self.first[i] + self.taken[i]]
+        values = values[self.held[values] > 0]
+        size = self.held[values]
+        owners = self.owners[_ranges(self.start[values], size)]
+        left = label[owners] < 0
+        self.held[values] = np.bincount(np.repeat(np.arange(len(values)), size)[left], minlength=len(values))
+        self.owners[_ranges(self.start[values], self.held[values])] = owners[left]
+        return np.unique(owners[left])
 
 
 def linked_groups(sets: list[np.ndarray]) -> np.ndarray:
     """For each set the smallest index of those it is linked with, directly or through others.
 
-    Starts from one set, compares it with all that are not reached yet, goes on
-    from those it reaches, and so on. Sets once reached are not compared with
-    each other, so groups of copies take few comparisons.
+    Starts from one set, compares it with those not reached yet that share a rare
+    value with it, goes on from those it reaches, and so on. Sets once reached are
+    not compared with each other, so groups of copies take few comparisons.
     """
-    sizes = np.array([len(s) for s in sets], np.int64)
-    flat = np.unique(np.concatenate(sets), return_inverse=True)[1] if len(sets) else np.zeros(0, np.int64)
-    bounds = np.concatenate([[0], np.cumsum(sizes)])
-    marked = np.zeros(int(flat.max()) + 1 if len(flat) else 0, bool)
     label = np.full(len(sets), -1)
-    rest, values = np.arange(len(sets)), flat  # those not reached yet, and their values
-    queue: list[int] = []
-    while len(rest):
-        if not queue:
-            queue.append(int(rest[0]))
-            label[rest[0]] = rest[0]
-        else:
-            own = flat[bounds[queue[-1]]:bounds[queue[-1] + 1]]
-            size, root = sizes[queue[-1]], label[queue.pop()]
+    if not len(sets):
+        return label
+    sizes = np.array([len(s) for s in sets], np.int64)
+    flat = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    first = np.cumsum(sizes) - sizes
+    rare = _RareValues(flat, sizes)
+    marked = np.zeros(len(flat), bool)
+    for root in range(len(sets)):
+        if label[root] >= 0:
+            continue
+        label[root] = root
+        queue = [root]
+        while queue:
+            i = queue.pop()
+            others = rare.candidates(i, label)
+            if not len(others):
+                continue
+            own = flat[first[i]:first[i] + sizes[i]]
             marked[own] = True
-            starts = np.cumsum(sizes[rest]) - sizes[rest]
-            common = np.add.reduceat(marked[values], starts, dtype=np.int64)
+            size = sizes[others]
+            common = np.add.reduceat(marked[flat[_ranges(first[others], size)]], np.cumsum(size) - size, dtype=np.int64)
             marked[own] = False
-            hit = rest[100 * common >= SIMILAR * (size + sizes[rest] - common)]
+            hit = others[100 * common >= SIMILAR * (sizes[i] + size - common)]
             label[hit] = root
             queue += hit.tolist()
-        reached = label[rest] >= 0
-        if reached.any():
-            values = values[np.repeat(~reached, sizes[rest])]
-            rest = rest[~reached]
     return label
 
 
@@ -180,6 +224,55 @@ def common_values(sets: DataFrame) -> DataFrame:
     return stored(values.join(shared, ["i", "x"]).groupBy("doc").agg(F.sum(weight).alias("common")), "common-values")
 
 
+def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The estimated similarity of distinct (doc, hub) pairs: hub, doc, n (the document's size), alike."""
+    of_hub = sets.select(F.col("doc").alias("hub"), F.col("sketch").alias("hub_sketch"))
+    own = sets.select("doc", "sketch", F.col("n_shingles").alias("n"))
+    return stored(map_batches(pairs.join(own, "doc").join(of_hub, "hub"), _compare,
+                              "hub long, doc long, n long, alike double"), "compared")
+
+
+def rare_values(sets: DataFrame) -> DataFrame:
+    """The rarer half of each sketch, as far as others share it: (value, doc), for each of ``sets``.
+
+    Sketches of linked documents have well over half of their values in common.
+    """
+    values = sets.select("doc", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
+    shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+    held = values.join(shared, "value").groupBy("doc", "size").agg(F.sort_array(F.collect_list(F.struct("n", "value"))).alias("v"))
+    # Values that no other document has are the rarest, and take their places.
+    places = F.floor(F.col("size") / 2).cast("int") + 1 - (F.col("size") - F.size("v"))
+    return held.filter(places > 0).select("doc", F.explode(F.slice("v", F.lit(1), places)).alias("v")).select("v.value", "doc")
+
+
+def further_hubs(first: DataFrame, sets: DataFrame) -> list[DataFrame]:
+    """Hubs for documents that those of their keys turned away, as tables like that of :func:`compared`.
+
+    A document is away until it resembles a hub, and open until it is so close to one
+    that its near duplicates resemble it too. New hubs are away themselves; each
+    step takes twice as many for a value, so few steps are left even where nothing resembles anything.
+    """
+    state = first.groupBy("doc").agg(F.min("alike").alias("alike")).filter(F.col("alike") < SETTLED)
+    open_sets = sets.join(state.select("doc", (F.col("alike") < RELATED).alias("away")), "doc")
+    members = rare_values(open_sets).join(open_sets.select("doc", "away"), "doc")
+    found, step = [], 0
+    while True:
+        waiting = members.filter("away").select("value").distinct()
+        members = stored(members.join(waiting, "value", "left_semi").select("value", "doc", "away"), "open-documents")
+        if members.isEmpty():
+            return found
+        share = F.pmod(F.xxhash64("doc", F.lit(step)), F.lit(2 ** step))
+        hubs = members.filter("away").groupBy("value", share.alias("share")).agg(
+            F.min(F.struct(F.xxhash64("doc"), "doc"))["doc"].alias("hub")).select("value", "hub")
+        met = members.join(hubs, "value")
+        found.append(compared(met.select("doc", "hub").distinct().filter(F.col("doc") != F.col("hub")), sets))
+        alike = F.max(F.when(F.col("doc") == F.col("hub"), 1.0).otherwise(F.col("alike")))
+        members = (met.join(found[-1].select("doc", "hub", "alike"), ["doc", "hub"], "left")
+                   .groupBy("value", "doc", "away").agg(alike.alias("alike")).filter(F.col("alike") < SETTLED)
+                   .select("value", "doc", (F.col("away") & (F.col("alike") < RELATED)).alias("away")))
+        step += 1
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every row of ``docs``.
 
@@ -207,12 +300,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                                     F.count(F.lit(1)).alias("n"))
             .filter(F.col("n") > 1).select("key", F.explode(F.array_distinct(F.array("any", "central"))).alias("hub")))
     pairs = keys.join(hubs, "key").select("doc", "hub").distinct().filter(F.col("doc") != F.col("hub"))
-    of_hub = sets.select(F.col("doc").alias("hub"), F.col("sketch").alias("hub_sketch"))
-    near = map_batches(
-        pairs.join(sets.select("doc", "sketch", F.col("n_shingles").alias("n")), "doc").join(of_hub, "hub"),
-        _related, "hub long, doc long, n long")
+    met = compared(pairs, sets)
+    near = met
+    for more in further_hubs(met, sets):
+        near = near.union(more)
+    near = stored(near.filter(F.col("alike") >= RELATED).select("hub", "doc", "n").distinct(), "near-hubs")
     own = sets.select(F.col("doc").alias("hub"), "doc", F.col("n_shingles").alias("n"))
-    near = stored(near, "near-hubs")
     groups = near.union(own.join(near.select("hub").distinct(), "hub", "left_semi"))
 
     # A group that one task cannot hold is dealt to parts, and every two parts meet in a task.

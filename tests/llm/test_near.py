@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
+
 from quarry.llm import near
 
 
@@ -74,3 +76,35 @@ def test_large_groups_are_split(spark, monkeypatch):
     rows = [(i, " ".join(f"t{k}" for k in range(i, i + 40))) for i in range(30)]
     found = near.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r["component_id"] for r in found} == {0}
+
+
+def test_documents_turned_away_by_all_hubs_still_meet(spark):
+    draw = random.Random(8)
+    texts = {}
+    for group in range(150):  # each third page holds the same template
+        own = [f"g{group}x{k}" for k in range(draw.randrange(8, 90))] + [f"t{k}" for k in range(40)] * (group % 3 == 0)
+        texts[2 * group] = " ".join(own)
+        texts[2 * group + 1] = " ".join([*own[:-1], "changed"])
+    sketches = near._sketches(pa.RecordBatch.from_pydict({"doc_id": list(texts), "text": list(texts.values())}))
+    sets = spark.createDataFrame(pa.Table.from_batches(list(sketches)).to_pandas()).withColumnRenamed("doc_id", "doc")
+    away = sets.selectExpr("-1L AS hub", "doc", "n_shingles AS n", "0D AS alike")
+    groups = {(i, i) for i in texts}
+    for step in near.further_hubs(away, sets):
+        groups |= {(r["hub"], r["doc"]) for r in step.collect() if r["alike"] >= near.RELATED}
+    hubs = {i: {h for h, d in groups if d == i} for i in texts}
+    linked = [i for i in range(0, 300, 2) if brute({i: texts[i], i + 1: texts[i + 1]})[i + 1][1] == i]
+    assert len(linked) > 140
+    assert all(hubs[i] & hubs[i + 1] for i in linked)
+
+
+def test_groups_equal_comparison_of_all_pairs():
+    draw = random.Random(9)
+    for _ in range(50):
+        texts = {}
+        for _ in range(6):
+            base = [f"w{draw.randrange(30)}" for _ in range(draw.randrange(1, 50))]
+            for _ in range(5):
+                texts[len(texts)] = " ".join("new" if draw.random() < 0.02 else w for w in base)
+        found = near.linked_groups(near.shingle_sets(pa.array(list(texts.values()))))
+        assert found.tolist() == [root for _, root, _ in brute(texts).values()]
+    assert near.linked_groups([]).tolist() == []
