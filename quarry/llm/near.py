@@ -10,9 +10,9 @@ One hub is any document of the key, the other the one whose minimum hashes are t
 most common. Where many pages hold one template, that is a document of little but
 the template, which pages with much text of their own would turn away.
 
-Documents that a hub turns away meet again under the rarest values of their sketches,
-which pages of one template do not share, and get new hubs there until each document
-resembles one. Distances obey the triangle inequality, so a document so close to its hub
+Documents that are close to no hub of their keys meet again under the rarest values of
+their sketches, which pages of one template do not share, and get new hubs there until none
+is left over. Distances obey the triangle inequality, so a document so close to its hub
 that all its near duplicates resemble that hub as well needs no further one.
 """
 
@@ -246,22 +246,22 @@ def rare_values(sets: DataFrame) -> DataFrame:
 
 
 def further_hubs(first: DataFrame, sets: DataFrame) -> list[DataFrame]:
-    """Hubs for documents that those of their keys turned away, as tables like that of :func:`compared`.
+    """Hubs for documents that are close to none of their keys' hubs, as tables like that of :func:`compared`.
 
-    A document is away until it resembles a hub, and open until it is so close to one
-    that its near duplicates resemble it too. New hubs are away themselves; each
-    step takes twice as many for a value, so few steps are left even where nothing resembles anything.
+    A document stays until it is so close to a hub that its near duplicates resemble
+    that hub too, or until all others of its value resemble one. Hubs are taken from
+    those that resemble none yet (``away``), four times as many in each step, so few
+    steps are left even where nothing resembles anything.
     """
-    state = first.groupBy("doc").agg(F.min("alike").alias("alike")).filter(F.col("alike") < SETTLED)
-    open_sets = sets.join(state.select("doc", (F.col("alike") < RELATED).alias("away")), "doc")
-    members = rare_values(open_sets).join(open_sets.select("doc", "away"), "doc")
+    state = first.groupBy("doc").agg(F.max("alike").alias("alike")).filter(F.col("alike") < SETTLED)
+    members = rare_values(sets.join(state, "doc", "left_semi")).withColumn("away", F.lit(True))
     found, step = [], 0
     while True:
         waiting = members.filter("away").select("value").distinct()
         members = stored(members.join(waiting, "value", "left_semi").select("value", "doc", "away"), "open-documents")
         if members.isEmpty():
             return found
-        share = F.pmod(F.xxhash64("doc", F.lit(step)), F.lit(2 ** step))
+        share = F.pmod(F.xxhash64("doc", F.lit(step)), F.lit(4 ** step))
         hubs = members.filter("away").groupBy("value", share.alias("share")).agg(
             F.min(F.struct(F.xxhash64("doc"), "doc"))["doc"].alias("hub")).select("value", "hub")
         met = members.join(hubs, "value")
