@@ -11,8 +11,8 @@ most common. Where many pages hold one template, that is a document of little bu
 the template, which pages with much text of their own would turn away.
 
 Documents that are close to no hub of their keys meet again under the rarest values of
-their sketches, which pages of one template do not share, and get new hubs there until none
-is left over. Distances obey the triangle inequality, so a document so close to its hub
+their sketches, which pages of one template hardly share, and all that meet there are
+compared exactly. Distances obey the triangle inequality, so a document so close to its hub
 that all its near duplicates resemble that hub as well needs no further one.
 """
 
@@ -245,32 +245,16 @@ def rare_values(sets: DataFrame) -> DataFrame:
     return held.filter(places > 0).select("doc", F.explode(F.slice("v", F.lit(1), places)).alias("v")).select("v.value", "doc")
 
 
-def further_hubs(first: DataFrame, sets: DataFrame) -> list[DataFrame]:
-    """Hubs for documents that are close to none of their keys' hubs, as tables like that of :func:`compared`.
+def groups_without_hub(met: DataFrame, sets: DataFrame) -> DataFrame:
+    """Groups of documents that are close to none of their keys' hubs: hub (here the group's number), doc, n.
 
-    A document stays until it is so close to a hub that its near duplicates resemble
-    that hub too, or until all others of its value resemble one. Hubs are taken from
-    those that resemble none yet (``away``), four times as many in each step, so few
-    steps are left even where nothing resembles anything.
+    ``met`` is a result of :func:`compared`. Documents meet if they share a rare value.
     """
-    state = first.groupBy("doc").agg(F.max("alike").alias("alike")).filter(F.col("alike") < SETTLED)
-    members = rare_values(sets.join(state, "doc", "left_semi")).withColumn("away", F.lit(True))
-    found, step = [], 0
-    while True:
-        waiting = members.filter("away").select("value").distinct()
-        members = stored(members.join(waiting, "value", "left_semi").select("value", "doc", "away"), "open-documents")
-        if members.isEmpty():
-            return found
-        share = F.pmod(F.xxhash64("doc", F.lit(step)), F.lit(4 ** step))
-        hubs = members.filter("away").groupBy("value", share.alias("share")).agg(
-            F.min(F.struct(F.xxhash64("doc"), "doc"))["doc"].alias("hub")).select("value", "hub")
-        met = members.join(hubs, "value")
-        found.append(compared(met.select("doc", "hub").distinct().filter(F.col("doc") != F.col("hub")), sets))
-        alike = F.max(F.when(F.col("doc") == F.col("hub"), 1.0).otherwise(F.col("alike")))
-        members = (met.join(found[-1].select("doc", "hub", "alike"), ["doc", "hub"], "left")
-                   .groupBy("value", "doc", "away").agg(alike.alias("alike")).filter(F.col("alike") < SETTLED)
-                   .select("value", "doc", (F.col("away") & (F.col("alike") < RELATED)).alias("away")))
-        step += 1
+    far = met.groupBy("doc").agg(F.max("alike").alias("alike")).filter(F.col("alike") < SETTLED)
+    rare = stored(rare_values(sets.join(far, "doc", "left_semi")), "rare-values")
+    several = rare.groupBy("value").agg(F.count(F.lit(1)).alias("docs")).filter("docs > 1").select("value")
+    return (rare.join(several, "value").join(sets.select("doc", F.col("n_shingles").alias("n")), "doc")
+            .select(F.xxhash64("value").alias("hub"), "doc", "n"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -301,12 +285,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             .filter(F.col("n") > 1).select("key", F.explode(F.array_distinct(F.array("any", "central"))).alias("hub")))
     pairs = keys.join(hubs, "key").select("doc", "hub").distinct().filter(F.col("doc") != F.col("hub"))
     met = compared(pairs, sets)
-    near = met
-    for more in further_hubs(met, sets):
-        near = near.union(more)
-    near = stored(near.filter(F.col("alike") >= RELATED).select("hub", "doc", "n").distinct(), "near-hubs")
+    near = met.filter(F.col("alike") >= RELATED).select("hub", "doc", "n")
     own = sets.select(F.col("doc").alias("hub"), "doc", F.col("n_shingles").alias("n"))
     groups = near.union(own.join(near.select("hub").distinct(), "hub", "left_semi"))
+    groups = stored(groups.union(groups_without_hub(met, sets)), "groups")
 
     # A group that one task cannot hold is dealt to parts, and every two parts meet in a task.
     parts = groups.groupBy("hub").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).cast("int").alias("parts"))

@@ -89,8 +89,7 @@ def test_documents_turned_away_by_all_hubs_still_meet(spark):
     sets = spark.createDataFrame(pa.Table.from_batches(list(sketches)).to_pandas()).withColumnRenamed("doc_id", "doc")
     away = sets.selectExpr("-1L AS hub", "doc", "n_shingles AS n", "0D AS alike")
     groups = {(i, i) for i in texts}
-    for step in near.further_hubs(away, sets):
-        groups |= {(r["hub"], r["doc"]) for r in step.collect() if r["alike"] >= near.RELATED}
+    groups |= {(r["hub"], r["doc"]) for r in near.groups_without_hub(away, sets).collect()}
     hubs = {i: {h for h, d in groups if d == i} for i in texts}
     linked = [i for i in range(0, 300, 2) if brute({i: texts[i], i + 1: texts[i + 1]})[i + 1][1] == i]
     assert len(linked) > 140
