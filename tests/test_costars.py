@@ -18,3 +18,10 @@ def test_pairs_are_counted_where_they_are_made(spark, sf001):
     plan = mv.costar_count(_credits(spark, sf001))._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(_x" in plan
     assert "hashpartitioning(star_a" not in plan
+
+
+def test_directed_counts_store_each_pair_once(spark, sf001, tmp_path):
+    got = movies.costar_count_directed(spark, sf001, out=str(tmp_path))
+    assert 2 * spark.read.parquet(str(tmp_path / "table")).count() == got.count()
+    lines = spark.read.text(str(tmp_path / "counts"))
+    assert rows(lines) == rows(got.selectExpr("concat(pair, '\t', count)"))
