@@ -52,10 +52,10 @@ def parse_rating_list(spark: SparkSession, folder: str, out: str | None = None)
 # --- co-stars -------------------------------------------------------------------
 
 def costar_pairs_directed(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Ordered co-star pairs per theatrical movie (a bag); also written as ``movie<TAB>a#b``."""
+    """Ordered co-star pairs per theatrical movie (a bag); also written as ``movie<TAB>a#b``, gzipped."""
     out = output_dir(spark, "costar_pairs_directed", out)
     res = publish(mv.costar_pairs_directed(_credits(spark, folder)), f"{out}/table")
-    write_delimited(res.select("movie", F.concat_ws("#", "star_a", "star_b")), f"{out}/pairs")
+    write_delimited(res.select("movie", F.concat_ws("#", "star_a", "star_b")), f"{out}/pairs", gzip=True)
     return res
 
 

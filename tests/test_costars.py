@@ -25,3 +25,12 @@ def test_directed_counts_store_each_pair_once(spark, sf001, tmp_path):
     assert 2 * spark.read.parquet(str(tmp_path / "table")).count() == got.count()
     lines = spark.read.text(str(tmp_path / "counts"))
     assert rows(lines) == rows(got.selectExpr("concat(pair, '\t', count)"))
+
+
+def test_pair_texts_are_gzipped(spark, sf001, tmp_path):
+    got = movies.costar_pairs_directed(spark, sf001, out=str(tmp_path / "directed"))
+    assert spark.read.text(str(tmp_path / "directed" / "pairs")).count() == got.count()
+    movies.costar_count(spark, sf001, out=str(tmp_path / "counts"))
+    for folder in (tmp_path / "directed" / "pairs", tmp_path / "counts" / "sorted"):
+        parts = [f for f in os.listdir(folder) if f.startswith("part-")]
+        assert parts and all(f.endswith(".gz") for f in parts)
