@@ -34,3 +34,8 @@ def test_pair_texts_are_gzipped(spark, sf001, tmp_path):
     for folder in (tmp_path / "directed" / "pairs", tmp_path / "counts" / "sorted"):
         parts = [f for f in os.listdir(folder) if f.startswith("part-")]
         assert parts and all(f.endswith(".gz") for f in parts)
+
+
+def test_pagerank_links_numbered_stars(spark, sf001, tmp_path):
+    movies.costar_pagerank(spark, sf001, out=str(tmp_path))
+    assert dict(spark.read.parquet(str(tmp_path / "pairs")).dtypes)["star_a"] == "bigint"
