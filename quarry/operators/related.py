@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.graph import BucketedStore, partitions
-from quarry.operators.ordering import top_k_per_group
+from quarry.operators.ordering import top_k_per_group, with_position
 from quarry.session import RunFolder
 from quarry.sources.files import publish
 
@@ -85,8 +85,13 @@ def related_pages(edges: DataFrame, k: int = 10, src: str = "src", dst: str = "d
     """
     spark = edges.sparkSession
     run = RunFolder(spark, "related_pages")
-    links = publish(edges.filter(F.col(src) != F.col(dst)).select(F.col(dst).alias("page"), F.col(src).alias("linker")).distinct(),
-                    f"{run.path}/links")
+    named = edges.filter(F.col(src) != F.col(dst)).select(F.col(dst).alias("page"), F.col(src).alias("linker"))
+    # Numbers in the order of the ids take their place until the end, as most rows on the way only hold ids.
+    names = publish(with_position(named.select(F.explode(F.array("page", "linker")).alias("name")).distinct(), "name", out="id"),
+                    f"{run.path}/names")
+    links = publish(named.distinct().join(names.select(F.col("name").alias("page"), F.col("id").alias("to")), "page")
+                    .join(names.select(F.col("name").alias("linker"), F.col("id").alias("from")), "linker")
+                    .select(F.col("to").alias("page"), F.col("from").alias("linker")), f"{run.path}/links")
     # Sets are equal if their size and two independent 64-bit hashes are.
     marks = [F.bit_xor(F.xxhash64("linker", F.lit(seed))).alias(f"mark{seed}") for seed in (1, 2)]
     signed = links.groupBy("page").agg(F.count(F.lit(1)).alias("n"), *marks)
@@ -103,9 +108,12 @@ def related_pages(edges: DataFrame, k: int = 10, src: str = "src", dst: str = "d
     offered = top_k_per_group(similar.select("for", "other", "common", "similarity").union(own).join(first, "other"),
                               k + 1, "for", order, out="place")
     found = members.select("page", F.col("set").alias("for")).join(offered, "for").filter(F.col("page") != F.col("related"))
-    result = publish(top_k_per_group(found, k, "page", order).select(
-        "page", F.col("rank").cast("int"), "related", "common", "similarity"), f"{run.path}/result")
-    for label in ("links", "members", "sets", "pages", "single"):
+    best = top_k_per_group(found, k, "page", order)
+    result = publish(best.join(names.select(F.col("id").alias("related"), F.col("name").alias("other_name")), "related")
+                     .join(names.select(F.col("id").alias("page"), F.col("name").alias("page_name")), "page")
+                     .select(F.col("page_name").alias("page"), F.col("rank").cast("int"), F.col("other_name").alias("related"),
+                             "common", "similarity"), f"{run.path}/result")
+    for label in ("names", "links", "members", "sets", "pages", "single"):
         run.delete(label)
     return result
 

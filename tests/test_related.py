@@ -61,3 +61,14 @@ def test_costar_distance_tells_movies_apart(spark):
     assert rows(movies.costar_distance(spark.createDataFrame(credits, schema))) == [
         ("Ana", 0), ("Eva", 1), ("Ida", 2), ("Leo", None)]
     assert rows(movies.costar_distance(spark.createDataFrame([], schema))) == []
+
+
+def test_related_pages_compares_numbers_instead_of_ids(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("quarry.session.work_dir", lambda _: str(tmp_path))
+    monkeypatch.setattr("quarry.session.RunFolder.delete", lambda *_: None)
+    edges = [("list", "b"), ("list", "a"), ("list", "c")]
+    assert rows(related_pages(spark.createDataFrame(edges, "src string, dst string"), 1)) == expected_related(edges, 1)
+    run = next((tmp_path / "out/related_pages").iterdir())
+    for name in ("links", "members", "sets", "single"):
+        stored = spark.read.parquet(str(run / name))
+        assert "string" not in dict(stored.dtypes).values(), name
