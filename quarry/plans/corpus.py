@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from quarry.operators import ingest, ordering
 from quarry.operators import text as tx
 from quarry.plans.common import output_dir, table
-from quarry.sources.files import publish, read_numbered_lines, write_delimited, write_lines
+from quarry.sources.files import publish, read_lines, read_numbered_lines, write_delimited, write_lines
 
 TOP_K = 10
 
@@ -150,15 +150,18 @@ def ngram_sorted_run_counts(spark: SparkSession, folder: str, n: int = 3, out: s
 
     The counted lines ``%010d<TAB>ngram`` are numbered in descending text
     order, so the most frequent come first. Counting is a hash aggregation,
-    not a pass over the sorted file.
+    not a pass over the sorted file. Each stage reads the file of an earlier
+    one; those that only serve the next stages are gzipped.
     """
     out = output_dir(spark, "ngram_sorted_run_counts", out)
-    grams = publish(tx.sequence_ngrams(corpus_sequence(spark, folder, out), n), f"{out}/ngrams_table")
-    write_lines(grams.orderBy("pos"), f"{out}/ngrams", col="ngram")
+    sequence = corpus_sequence(spark, folder, out)
+    write_lines(tx.sequence_ngrams(sequence, n).orderBy("pos"), f"{out}/ngrams", col="ngram", gzip=True)
+    grams = read_lines(spark, f"{out}/ngrams").withColumnRenamed("line", "ngram")
     if write_sorted:
-        write_lines(grams.orderBy("ngram"), f"{out}/sorted", col="ngram")
-    counted = publish(ordering.sortable_counts(tx.count_values(grams, "ngram"), "ngram"), f"{out}/counted_table")
-    write_lines(counted, f"{out}/counted", col="line")
+        write_lines(grams.orderBy("ngram"), f"{out}/sorted", col="ngram", gzip=True)
+    counts = tx.count_values(grams, "ngram")
+    write_lines(ordering.sortable_counts(counts, "ngram"), f"{out}/counted", col="line", gzip=True)
+    counted = read_lines(spark, f"{out}/counted")
     res = ordering.sort_lines(counted, "line", reverse=True).select("position", "line")
     write_lines(res, f"{out}/reverse_sorted", col="line")
     return res

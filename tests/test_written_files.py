@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import gzip
+
 from conftest import rows
 from pyspark.sql import functions as F
 
 from quarry.operators import graph
-from quarry.plans import movies, tweets
+from quarry.plans import corpus, movies, tweets
 
 
 def test_cleaning_writes_kept_and_rejected_lines(spark, sf001, tmp_path):
@@ -29,3 +31,17 @@ def test_pagerank_leaves_only_its_result(spark, tmp_path, monkeypatch):
     ranks = graph.pagerank(edges, iterations=3)
     assert abs(ranks.agg(F.sum("rank")).first()[0] - 1) < 1e-9 and len(rows(ranks)) == 3
     assert [p.name for p in (tmp_path / "out/pagerank").glob("*/*")] == ["ranks3"]
+
+
+def test_ngram_chain_writes_each_stage_once(spark, sf001, tmp_path):
+    result = corpus.ngram_sorted_run_counts(spark, sf001, out=str(tmp_path))
+    assert {p.name for p in tmp_path.iterdir()} == {"sequence", "ngrams", "sorted", "counted", "reverse_sorted"}
+
+    def lines(stage: str) -> list[str]:
+        parts = sorted((tmp_path / stage).glob("part-*.gz"))
+        return [line for p in parts for line in gzip.decompress(p.read_bytes()).decode().split("\n")[:-1]]
+
+    ngrams = lines("ngrams")
+    assert ngrams == [r["ngram"] for r in corpus.tx.sequence_ngrams(corpus.corpus_sequence(spark, sf001), 3).orderBy("pos").collect()]
+    assert lines("sorted") == sorted(ngrams)
+    assert sorted(lines("counted")) == sorted(r["line"] for r in result.collect())
