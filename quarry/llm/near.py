@@ -43,6 +43,8 @@ RELATED = 0.4
 SETTLED = 0.65
 #: Shingles that one task holds at a time; larger groups are split, and parts compared in pairs.
 GROUP_SHINGLES = 6_000_000
+#: Most bits of the table by which tasks tell what texts will be compared.
+MARKS = 1 << 24
 
 _FACTORS = mix(np.arange(1, 2 * HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 _PAD = np.int32(2**31 - 1)
@@ -212,16 +214,24 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
-def common_values(sets: DataFrame) -> DataFrame:
-    """How common the minimum hashes of each document are: (doc, common), for those that share any.
+def shared_keys(sets: DataFrame) -> DataFrame:
+    """The table keys of each document that others may have as well: (doc, common, key).
 
-    ``common`` adds up the logarithms of the numbers of documents that have the same value.
+    A key is a pair of minimum hashes, and two documents have it in common only if they
+    share both. So pairs are made of shared hashes alone, which most texts have few of.
+    ``common`` adds up the logarithms of the numbers of documents that have the same hashes.
     """
     values = sets.select("doc", F.posexplode(F.concat("first", "second")).alias("i", "x"))
-    shared = stored(values.groupBy("i", "x").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1), "shared-values")
+    values = values.select("doc", (F.col("i") < HASHES).alias("is_first"), F.xxhash64("i", "x").alias("value"))
+    shared = stored(values.groupBy("value").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1), "shared-values")
     # Whole numbers add up to the same sum in any order.
     weight = F.round(1000 * F.log2("n")).cast("long")
-    return stored(values.join(shared, ["i", "x"]).groupBy("doc").agg(F.sum(weight).alias("common")), "common-values")
+    held = stored(values.join(shared, "value").groupBy("doc").agg(
+        F.sum(weight).alias("common"), F.collect_list(F.when(F.col("is_first"), F.col("value"))).alias("first"),
+        F.collect_list(F.when(~F.col("is_first"), F.col("value"))).alias("second")), "held-values")
+    return (held.select("doc", "common", "second", F.explode("first").alias("x"))
+            .select("doc", "common", "x", F.explode("second").alias("y"))
+            .select("doc", "common", F.xxhash64("x", "y").alias("key")))
 
 
 def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -257,6 +267,32 @@ def groups_without_hub(met: DataFrame, sets: DataFrame) -> DataFrame:
             .select(F.xxhash64("value").alias("hub"), "doc", "n"))
 
 
+def different_groups(groups: DataFrame) -> DataFrame:
+    """One of all groups that hold the same documents, and the number of parts it is cut into: (hub, parts).
+
+    Near duplicates share many keys and rare values, and would be compared again for each.
+    """
+    members = groups.groupBy("hub").agg(
+        F.ceil(F.sum("n") / GROUP_SHINGLES).cast("int").alias("parts"), F.count(F.lit(1)).alias("docs"),
+        F.min("doc").alias("first"), F.max("doc").alias("last"), F.bit_xor(F.xxhash64("doc")).alias("all"))
+    return (members.filter("docs > 1").groupBy("parts", "docs", "first", "last", "all").agg(F.min("hub").alias("hub"))
+            .select("hub", "parts"))
+
+
+def likely_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All ``rows`` whose ``doc`` is in ``wanted``, and few others, found where they are.
+
+    A join moves every row to find those that match. Here each wanted document sets
+    a bit, and all tasks get the bits, of which there are at most ``MARKS``. With very many
+    documents most bits are set and more rows pass, so a join has to follow.
+    """
+    place = F.pmod(F.xxhash64("doc"), F.lit(min(MARKS, 64 + 16 * wanted.count())))
+    word, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    marks = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return (rows.join(F.broadcast(marks), word == F.col("_word")).filter(F.col("_bits").bitwiseAND(bit) != 0)
+            .select(*rows.columns))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every row of ``docs``.
 
@@ -274,10 +310,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = stored(found.filter((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()).groupBy(*equal).agg(
         F.min("doc_id").alias("doc"), *(F.min(c).alias(c) for c in ("first", "second", "sketch"))), "distinct-sets")
 
-    keys = (sets.join(common_values(sets), "doc", "left")
-            .select("doc", "common", "second", F.posexplode("first").alias("i", "x"))
-            .select("doc", "common", "i", "x", F.posexplode("second").alias("j", "y"))
-            .select("doc", "common", F.xxhash64("i", "x", "j", "y").alias("key")))
+    keys = shared_keys(sets)
     rank = F.struct(F.xxhash64("doc"), "doc")
     most_common = F.struct("common", F.xxhash64("doc"), "doc")
     hubs = (keys.groupBy("key").agg(F.min(rank)["doc"].alias("any"), F.max(most_common)["doc"].alias("central"),
@@ -291,12 +324,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     groups = stored(groups.union(groups_without_hub(met, sets)), "groups")
 
     # A group that one task cannot hold is dealt to parts, and every two parts meet in a task.
-    parts = groups.groupBy("hub").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    dealt = (groups.join(parts, "hub").select("hub", "doc", part.alias("part"), other.alias("other"))
+    dealt = (groups.join(different_groups(groups), "hub").select("hub", "doc", part.alias("part"), other.alias("other"))
              .select("hub", "doc", F.least("part", "other").alias("part"), F.greatest("part", "other").alias("other")))
-    texts = docs.select(F.col("doc_id").alias("doc"), "text").join(groups.select("doc").distinct(), "doc", "left_semi")
+    texts = likely_among(docs.select(F.col("doc_id").alias("doc"), "text"), groups)
     links = (dealt.join(texts, "doc").groupBy("hub", "part", "other")
              .applyInArrow(_solve, "a long, b long"))
     of_set = (sets.join(components(links), F.col("doc") == F.col("id"), "left")

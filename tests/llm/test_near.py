@@ -96,6 +96,20 @@ def test_documents_turned_away_by_all_hubs_still_meet(spark):
     assert all(hubs[i] & hubs[i + 1] for i in linked)
 
 
+def test_only_documents_that_may_be_linked_are_moved(spark):
+    texts = {i: " ".join(f"d{i}x{k}" for k in range(40)) for i in range(200)}
+    texts |= {200: texts[0] + " more", 201: texts[1] + " more"}
+    sketches = near._sketches(pa.RecordBatch.from_pydict({"doc_id": list(texts), "text": list(texts.values())}))
+    sets = spark.createDataFrame(pa.Table.from_batches(list(sketches)).to_pandas()).withColumnRenamed("doc_id", "doc")
+    assert {r["doc"] for r in near.shared_keys(sets).collect()} == {0, 1, 200, 201}
+
+    groups = spark.createDataFrame([(h, d, 36) for h, docs in ((0, (0, 200)), (200, (0, 200)), (5, (5,)), (1, (0, 1, 201))) for d in docs],
+                                   "hub long, doc long, n long")
+    assert {tuple(r) for r in near.different_groups(groups).collect()} == {(0, 1), (1, 1)}
+    passed = {r["doc"] for r in near.likely_among(sets.select("doc"), groups).collect()}
+    assert passed >= {0, 1, 5, 200, 201} and len(passed) < 50
+
+
 def test_groups_equal_comparison_of_all_pairs():
     draw = random.Random(9)
     for _ in range(50):
