@@ -157,7 +157,8 @@ def search_with_rank(spark: SparkSession, folder: str, queries=DEFAULT_QUERIES,
     ``weight``; without it, one is built.
     """
     path = ranked_index or build_ranked_index(spark, folder, weight=weight)
-    top = ImpactIndex(spark, path).best(se.query_table(spark, queries), k)
+    searches = se.query_table(spark, queries)
+    top = ImpactIndex(spark, path).for_searches(searches).best(searches, k)
     ranks = spark.read.parquet(f"{path}/ranks").select(F.col("id").alias("url"), F.col("rank").alias("pagerank"))
     return top.join(ranks, "url", "left").select(
         "query", F.col("position").cast("int"), "url", "score", F.coalesce("pagerank", F.lit(0.0)).alias("pagerank"),
